@@ -163,8 +163,9 @@ class MemberScorecard:
 
     # ------------------------------------------------- financial health
     @cached_property
-    def financial(self) -> DataFrame:
-        """All eleven points per combination, with multiplicity n."""
+    def financial_keyed(self) -> DataFrame:
+        """All eleven points per combination, with multiplicity n and the
+        credit row's member as ``d_member`` (NULL for NULL-member credit rows)."""
         card = self.card
         loans = compact(self.loans.where(F.col("member_id").isNotNull()).select(
             F.col("member_id").alias("l_member"),
@@ -182,7 +183,7 @@ class MemberScorecard:
              .join(accts, (d["d_member"] == accts["a_member"]) & d["matched"], "left"))
         no_account_home = R.home_pts(F.lit(None).cast("string"), card)
         keyed = j.select(
-            *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS,
+            "d_member", *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS,
             "loan_status_pts",
             F.when(F.col("a_member").isNull(), no_account_home)
             .otherwise(F.col("home_pts")).alias("home_pts"),
@@ -191,6 +192,7 @@ class MemberScorecard:
             _product(F.col("n"), F.coalesce(F.col("n_l"), F.lit(1)),
                      F.coalesce(F.col("n_a"), F.lit(1))).alias("n"))
         nulls = self._null_member_credit().select(
+            F.lit(None).cast("string").alias("d_member"),
             *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS,
             F.lit(None).cast("int").alias("loan_status_pts"),
             no_account_home.alias("home_pts"),
@@ -198,23 +200,40 @@ class MemberScorecard:
             F.lit(None).cast("int").alias("grade_pts"), "n")
         return keyed.unionByName(nulls)
 
-    # --------------------------------------------------- score and grade
     @cached_property
-    def components(self) -> DataFrame:
+    def financial(self) -> DataFrame:
+        """All eleven points per combination, with multiplicity n."""
+        return self.financial_keyed.drop("d_member")
+
+    # --------------------------------------------------- score and grade
+    def _components(self, source: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         card = self.card
-        return self.financial.select(
-            *PAYER_COLUMNS,
+        return source.select(
+            *extra, *PAYER_COLUMNS,
             R.payment_history_pts(card).alias("payment_history_pts"),
             R.defaulters_history_pts(card).alias("defaulters_history_pts"),
             R.financial_health_pts(card).alias("financial_health_pts"), "n")
 
-    @cached_property
-    def scores(self) -> DataFrame:
+    def _scores(self, comps: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         score = R.total_score(*COMPONENT_COLUMNS)
-        return self.components.select(
-            *PAYER_COLUMNS, score.alias("loan_score"),
+        return comps.select(
+            *extra, *PAYER_COLUMNS, score.alias("loan_score"),
             R.final_grade(score, self.card).alias("loan_final_grade"), "n")
 
+    @cached_property
+    def components(self) -> DataFrame:
+        return self._components(self.financial)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self._scores(self.components)
+
+    @cached_property
+    def scores_keyed(self) -> DataFrame:
+        """Scores with the credit row's member kept as ``d_member``."""
+        keep = ("d_member",)
+        return self._scores(self._components(self.financial_keyed, keep), keep)
+
 
 def payment_history_points(customers, payments, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Payer rows (payment x customer of the same member) with R1 and R2."""
@@ -340,9 +359,9 @@ def _single_rows(df: DataFrame, name: str) -> DataFrame:
                     *[F.col(c).alias(f"{name}_{c}") for c in cols])
 
 
-def loan_level_scores(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
-                      accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
-    """Score each loan of the credit history from its own rows, joined by loan.
+def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
+                          accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Score components of each loan of the credit history from its own rows, joined by loan.
 
     Every input is reduced to one row per loan by a map-side-combinable
     aggregation (newest payment; the single distinct row elsewhere), so all
@@ -382,15 +401,24 @@ def loan_level_scores(payments: DataFrame, defaulters: DataFrame, loans: DataFra
     }
     scored = j.select("loan_id", "member_id", "c_single", "p_present", "l_single", "a_single",
                       *[v.alias(k) for k, v in pts.items()])
-    comps = [R.payment_history_pts(card), R.defaulters_history_pts(card),
-             R.financial_health_pts(card)]
     usable = (F.col("c_single") & F.col("p_present").isNotNull()
               & F.coalesce(F.col("l_single"), F.lit(False))
               & F.coalesce(F.col("a_single"), F.lit(False)))
-    score = F.when(usable, R.total_score(*comps))
-    out = scored.select("loan_id", "member_id", score.alias("loan_score"))
-    return out.select("loan_id", "member_id", "loan_score",
-                      R.final_grade("loan_score", card).alias("loan_final_grade"))
+    return scored.select(
+        "loan_id", "member_id",
+        *[F.when(usable, c).alias(name) for c, name in (
+            (R.payment_history_pts(card), "payment_history_pts"),
+            (R.defaulters_history_pts(card), "defaulters_history_pts"),
+            (R.financial_health_pts(card), "financial_health_pts"))])
+
+
+def loan_level_scores(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
+                      accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Per-loan score and grade (see ``loan_level_components``)."""
+    comps = loan_level_components(payments, defaulters, loans, accounts, card)
+    score = R.total_score(*COMPONENT_COLUMNS)
+    return comps.select("loan_id", "member_id", score.alias("loan_score"),
+                        R.final_grade(score, card).alias("loan_final_grade"))
 
 
 def member_fanout(customers: DataFrame, payments: DataFrame, defaulters: DataFrame,

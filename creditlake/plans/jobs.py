@@ -446,3 +446,27 @@ def customer_drop_history(spark: SparkSession, root: str,
     from ..sources.store import commit_folder
     commit_folder(spark, hist, target, count_rows=False)
     return spark.read.parquet(target)
+
+
+# ----------------------------------------------------------------- models
+
+def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Default probability of every held-out labelled loan."""
+    from ..operators.models import default_risk
+    return default_risk(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS),
+                        cleaned(spark, root, DEFAULTERS))
+
+
+def score_weight_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Current and refitted component weights with their held-out AUC."""
+    from ..operators.models import score_weight_fit as fit
+    comps = SC.loan_level_components(cleaned(spark, root, PAYMENTS),
+                                     cleaned(spark, root, DEFAULTERS),
+                                     cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
+    return fit(comps, cleaned(spark, root, LOANS))
+
+
+def borrower_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    from ..operators.models import borrower_segments as segments
+    return segments(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS),
+                    cleaned(spark, root, DEFAULTERS), k)
