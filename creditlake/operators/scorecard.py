@@ -39,8 +39,7 @@ PAYER_COLUMNS = ("member_id", "first_name", "last_name", "state", "country")
 SCORE_COLUMNS = PAYER_COLUMNS + ("loan_score", "loan_final_grade")
 COMPONENT_COLUMNS = ("payment_history_pts", "defaulters_history_pts", "financial_health_pts")
 
-# Multiplicities up to this size are expanded where they are; larger ones
-# are cut into chunks of this size and spread over tasks first.
+# Largest array built while expanding multiplicities back into rows.
 EXPAND_CHUNK = 4096
 
 
@@ -54,23 +53,19 @@ def compact(df: DataFrame, cols: list[str] | tuple[str, ...], n: str = "n") -> D
 def expand(df: DataFrame, n: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``n`` times and drop ``n``.
 
-    Rows with n <= chunk are expanded in place. Larger multiplicities are
-    first cut into chunk-sized pieces, which are redistributed round-robin,
-    so that no single task emits a hot row's copies alone.
+    Two generators in one pass: each row first becomes ceil(n / chunk)
+    pieces, and each piece then yields at most ``chunk`` copies. Arrays
+    never exceed ``chunk`` elements, so memory per row stays bounded however
+    large n is, and no shuffle or second pass over the input is added.
     """
     cols = [c for c in df.columns if c != n]
-    small = df.where(F.col(n) <= chunk)
-    small_out = small.select(*cols, F.explode(F.sequence(F.lit(1), F.col(n))).alias("_i"))
-    big = df.where(F.col(n) > chunk)
-    pieces = big.select(*cols, F.col(n),
-                        F.explode(F.sequence(F.lit(0), ((F.col(n) - 1) / chunk).cast("long")))
-                        .alias("_p"))
-    pieces = pieces.withColumn("_len", F.least(F.lit(chunk).cast("long"),
-                                               F.col(n) - F.col("_p") * chunk))
-    big_out = (pieces.repartition(F.col("_p"))
-               .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len")))
-                       .alias("_i")))
-    return small_out.drop("_i").unionByName(big_out.drop("_i"))
+    pieces = df.select(*cols, F.col(n),
+                       F.explode(F.sequence(F.lit(0).cast("long"),
+                                            F.floor((F.col(n) - 1) / chunk).cast("long")))
+                       .alias("_p"))
+    size = F.least(F.lit(chunk).cast("long"), F.col(n) - F.col("_p") * chunk)
+    return pieces.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")) \
+        .drop("_i")
 
 
 def _product(*cols: str | Column) -> Column:
