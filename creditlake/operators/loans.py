@@ -40,6 +40,11 @@ def payment_order(prefix: str = "") -> Column:
                       ("loan_id", "last_payment_date", "latest_transaction")])
 
 
+def loans_by_term_and_rate(loans: DataFrame, term: int = 36, above: float = 5.0) -> DataFrame:
+    """Cleaned loans with the given term and an interest rate strictly above ``above``."""
+    return loans.where((F.col("term") == term) & (F.col("interest") > above))
+
+
 def newest_payment_state(payments: DataFrame) -> DataFrame:
     """The newest payment row per non-NULL loan (one row per loan)."""
     p = payments.where(F.col("loan_id").isNotNull()).select(*PAYMENT_STATE_COLUMNS)

@@ -63,8 +63,7 @@ def interest_missing_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def term36_rate_above5_loans(spark: SparkSession, root: str, term: int = 36,
                              above: float = 5.0) -> DataFrame:
-    loans = cleaned(spark, root, LOANS)
-    return loans.where((F.col("term") == term) & (F.col("interest") > above)).select(
+    return LN.loans_by_term_and_rate(cleaned(spark, root, LOANS), term, above).select(
         "loan_id", "member_id", "account_id", "funded_amount", "term", "interest",
         "issue_date", "loan_status")
 
@@ -205,13 +204,8 @@ def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
     store = _store(spark, store_root)
     P.clean_all(spark, root, store, at)
     CAT.register_lending_tables(spark, db, store)
-    rows = []
-    for spec in FEEDS:
-        if spec.feed == "investors":
-            continue
-        name = CAT.TABLE_NAMES[spec.feed]
-        rows.append((name, CAT.read_catalog_table(spark, db, name).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    names = [CAT.TABLE_NAMES[s.feed] for s in FEEDS if s.feed != "investors"]
+    return CAT.row_counts({n: CAT.read_catalog_table(spark, db, n) for n in names})
 
 
 # ------------------------------------------------------------- customers

@@ -19,7 +19,6 @@ append-only table).
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,16 +28,9 @@ from ..feeds import FeedSpec
 
 
 def load_id(at: dt.datetime | str | None) -> str:
-    """Folder-safe id of a load time (digits of the timestamp, UTC for aware values)."""
-    from ..operators.cleaning import DEFAULT_LOAD_TIME
-    if at is None:
-        at = DEFAULT_LOAD_TIME
-    if isinstance(at, dt.datetime):
-        if at.tzinfo is not None:
-            at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return at.strftime("%Y%m%dT%H%M%S%f")
-    digits = re.sub(r"[^0-9]", "", str(at))
-    return (digits[:8] + "T" + digits[8:]).ljust(21, "0")
+    """Folder-safe id of a load time: its UTC digits, e.g. 20270101T000000000000."""
+    from ..operators.cleaning import load_instant
+    return load_instant(at).strftime("%Y%m%dT%H%M%S%f")
 
 
 def feed_dir(store_root: str, spec: FeedSpec | str) -> str:
