@@ -32,6 +32,16 @@ CATEGORICAL_FEATURES = ("grade", "sub_grade", "home_ownership", "verification_st
                         "hardship_type")
 
 
+def scoring_copy(model):
+    """The fitted model without its training summary.
+
+    A summary keeps a reference to the session, which the scoring closure
+    would otherwise ship to executors; the copy keeps only the fitted
+    parameters.
+    """
+    return model.copy()
+
+
 def is_held_out(loan_id: str = "loan_id"):
     return F.substring(F.sha2(F.col(loan_id), 256), 1, 1).isin("0", "1", "2", "3")
 
@@ -105,7 +115,7 @@ def default_risk(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
                                  regParam=0.01, standardization=True)
     fitted = Pipeline(stages=_feature_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [est]) \
         .fit(train)
-    scored = fitted.transform(test)
+    scored = scoring_copy(fitted).transform(test)
     from pyspark.ml.functions import vector_to_array
     return scored.select("loan_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("default_probability"))
@@ -205,7 +215,7 @@ def borrower_segments(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
               KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)]
     model = Pipeline(stages=stages).fit(feats)
-    out = model.transform(feats)
+    out = scoring_copy(model).transform(feats)
     return out.select("member_id", F.col("segment").cast("int"), "loans", "funded_total",
                       "avg_interest", "annual_income", "delinquencies", "public_records",
                       "enquiries")

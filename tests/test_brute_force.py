@@ -160,6 +160,8 @@ def test_key_collisions_found(spark):
 
 
 def test_default_risk_model_quality(spark, data_dir):
+    # A write counted with an observation first: scoring must still ship.
+    jobs.clean_all_feeds(spark, f"{data_dir}/sf0.001").collect()
     scored = jobs.default_risk_model(spark, f"{data_dir}/sf0.01")
     assert scored.where(~F.col("default_probability").between(0, 1)).count() == 0
     assert M.auc(scored, "default_probability") >= 0.68
