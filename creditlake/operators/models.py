@@ -32,14 +32,19 @@ CATEGORICAL_FEATURES = ("grade", "sub_grade", "home_ownership", "verification_st
                         "hardship_type")
 
 
-def scoring_copy(model):
-    """The fitted model without its training summary.
+def scoring_copy(model, spark):
+    """The fitted pipeline saved to the shared folder and loaded back.
 
-    A summary keeps a reference to the session, which the scoring closure
-    would otherwise ship to executors; the copy keeps only the fitted
-    parameters.
+    The saved model is kept as an artifact for later scoring; the loaded
+    copy has no training summary, whose reference to the session the
+    scoring closure would otherwise have to ship to executors.
     """
-    return model.copy()
+    from pyspark.ml import PipelineModel
+
+    from ..session import new_work_dir
+    path = new_work_dir(spark, "model")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def is_held_out(loan_id: str = "loan_id"):
@@ -115,7 +120,7 @@ def default_risk(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
                                  regParam=0.01, standardization=True)
     fitted = Pipeline(stages=_feature_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [est]) \
         .fit(train)
-    scored = scoring_copy(fitted).transform(test)
+    scored = scoring_copy(fitted, loans.sparkSession).transform(test)
     from pyspark.ml.functions import vector_to_array
     return scored.select("loan_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("default_probability"))
@@ -215,7 +220,7 @@ def borrower_segments(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
               KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)]
     model = Pipeline(stages=stages).fit(feats)
-    out = scoring_copy(model).transform(feats)
+    out = scoring_copy(model, loans.sparkSession).transform(feats)
     return out.select("member_id", F.col("segment").cast("int"), "loans", "funded_total",
                       "avg_interest", "annual_income", "delinquencies", "public_records",
                       "enquiries")
