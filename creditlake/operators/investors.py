@@ -85,14 +85,14 @@ def loan_grades(accounts: DataFrame) -> DataFrame:
 def investor_grade_exposure(stakes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per (investor, loan grade): distinct stakes and amount staked."""
     d = stakes.distinct()
-    grades = loan_grades(accounts.distinct())
+    grades = loan_grades(accounts)
     j = d.join(grades, "loan_id", "left")
     return j.groupBy("investor_id", "grade").agg(
         F.count_distinct("investor_loan_id").alias("stakes"),
         F.sum("loan_fund_amnt").alias("funded_total"))
 
 
-def coinvestment_groups(spark: SparkSession, stakes: DataFrame, max_rounds: int = 100,
+def coinvestment_groups(spark: SparkSession, stakes: DataFrame,
                         checkpoint_every: int = 1) -> DataFrame:
     """Connected components of investors linked by co-funding a loan.
 
@@ -104,6 +104,9 @@ def coinvestment_groups(spark: SparkSession, stakes: DataFrame, max_rounds: int
     side (a hot investor's loans reduce to one minimum per task), and the
     labels are checkpointed to the shared checkpoint folder every round so
     lineage stays short and a lost executor recomputes one round only.
+    Labels only ever decrease, so the rounds stop after at most about half
+    the graph's diameter; there is no round limit that could cut a
+    component short.
     """
     from ..session import shared_dir
     shared_dir(spark)
@@ -112,7 +115,9 @@ def coinvestment_groups(spark: SparkSession, stakes: DataFrame, max_rounds: int
     edges = edges.checkpoint()
     investors = stakes.where(F.col("investor_id").isNotNull()).select("investor_id").distinct()
     labels = investors.select("investor_id", F.col("investor_id").alias("label"))
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
+        round_no += 1
         loan_label = (edges.join(labels, "investor_id")
                       .groupBy("loan_id").agg(F.min("label").alias("label")))
         from_loans = (edges.join(loan_label, "loan_id")
@@ -122,7 +127,7 @@ def coinvestment_groups(spark: SparkSession, stakes: DataFrame, max_rounds: int
                        F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label")))
                        .alias("label"),
                        (F.col("cand") < F.col("label")).alias("changed")))
-        if (round_no + 1) % checkpoint_every == 0:
+        if round_no % checkpoint_every == 0:
             new = new.checkpoint()
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.select("investor_id", "label")

@@ -55,12 +55,15 @@ def newest_payment_state(payments: DataFrame) -> DataFrame:
 
 
 def single_row_per_loan(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per loan: its row when exactly one distinct row exists, plus that flag.
+    """Per loan: ``cols`` of its row, and whether the loan has exactly one distinct row.
 
-    min and max of the whole-row struct agree exactly when every row of the
-    loan is identical; both combine on the map side.
+    The min and max of the whole-row struct (every column of ``df``) agree
+    exactly when all rows of the loan are identical, so repeated copies need
+    no separate de-duplication; both reductions combine on the map side.
     """
-    row = F.struct(*[F.col(c) for c in cols])
+    rest = [c for c in df.columns if c != "loan_id"]
+    ordered = cols + [c for c in rest if c not in cols]
+    row = F.struct(*[F.col(c) for c in ordered])
     g = df.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"))
     return g.select("loan_id", F.col("lo").eqNullSafe(F.col("hi")).alias("single"),
@@ -94,8 +97,11 @@ def distinct_pair_measures(df: DataFrame, keys: list[str], entity: str,
 
 def loan_book_by_grade(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loans, funded total and mean interest per (grade, term)."""
-    ld = loans.distinct().where(F.col("loan_id").isNotNull())
-    ad = accounts.distinct().where(F.col("loan_id").isNotNull()).select("loan_id", "grade")
+    # Every measure is over distinct values, so narrow projections are
+    # de-duplicated instead of whole rows.
+    ld = (loans.where(F.col("loan_id").isNotNull())
+          .select("loan_id", "term", "funded_amount", "interest").distinct())
+    ad = accounts.where(F.col("loan_id").isNotNull()).select("loan_id", "grade").distinct()
     j = ld.join(ad, "loan_id", "left")
     m = distinct_pair_measures(j, ["grade", "term"], "loan_id",
                                sums={"funded_total": "funded_amount"},
@@ -106,7 +112,8 @@ def loan_book_by_grade(loans: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def issue_vintage_summary(loans: DataFrame) -> DataFrame:
     """Per issue month: loans, funded total and the share that went bad."""
-    ld = (loans.distinct().where(F.col("loan_id").isNotNull())
+    # Distinct counts and distinct (loan, amount) pairs need no row de-duplication.
+    ld = (loans.where(F.col("loan_id").isNotNull())
           .withColumn("issue_month", F.trunc("issue_date", "month")))
     s = normalized_status("loan_status")
     tagged = ld.select(
@@ -179,8 +186,7 @@ def top_employer_titles(accounts: DataFrame, k: int = 20) -> DataFrame:
 def overdue_open_loans(payments: DataFrame, loans: DataFrame,
                        as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     state = newest_payment_state(payments).select("loan_id", "next_payment_date")
-    ld = loans.distinct().where(F.col("loan_id").isNotNull())
-    single = single_row_per_loan(ld, ["member_id", "loan_status"]).where("single")
+    single = single_row_per_loan(loans, ["member_id", "loan_status"]).where("single")
     s = F.lower(F.trim(F.col("loan_status")))
     j = single.join(state, "loan_id")
     cutoff = F.lit(as_of).cast("date")
@@ -190,7 +196,9 @@ def overdue_open_loans(payments: DataFrame, loans: DataFrame,
 
 
 def member_credit_profile(loans: DataFrame, accounts: DataFrame, credit: DataFrame) -> DataFrame:
-    ld = loans.distinct().where(F.col("member_id").isNotNull())
+    """One row per borrower; every measure is a distinct count, distinct-pair sum or maximum,
+    so repeated rows need no de-duplication."""
+    ld = loans.where(F.col("member_id").isNotNull())
     base = ld.groupBy("member_id").agg(F.count_distinct("loan_id").alias("loans"))
     funded = (ld.select("member_id", "loan_id", "funded_amount").distinct()
               .groupBy("member_id").agg(F.sum("funded_amount").alias("funded_total")))
@@ -220,7 +228,7 @@ def amortization_schedule(loans: DataFrame) -> DataFrame:
     shuffle beyond the per-loan de-duplication.
     """
     cols = ["member_id", "funded_amount", "term", "interest", "issue_date"]
-    single = single_row_per_loan(loans.distinct(), cols).where("single")
+    single = single_row_per_loan(loans, cols).where("single")
     usable = single.where((F.col("term") > 0) & (F.col("interest") >= 0)
                           & F.col("issue_date").isNotNull() & (F.col("funded_amount") > 0))
     r = F.col("interest").cast("double") / 1200

@@ -61,16 +61,16 @@ def loan_features(loans: DataFrame, accounts: DataFrame, credit: DataFrame) -> D
     """One feature row per loan with a single distinct loans row; status kept for labels."""
     loan_cols = ["member_id", "loan_amount", "funded_amount", "term", "interest", "installment",
                  "issue_date", "loan_status", "purpose", "disbursement_method"]
-    ld = single_row_per_loan(loans.distinct(), loan_cols).where("single").drop("single")
+    ld = single_row_per_loan(loans, loan_cols).where("single").drop("single")
     acct_cols = ["grade", "sub_grade", "employee_experience", "home_ownership", "annual_income",
                  "verification_status", "total_high_credit_limit", "application_type",
                  "annual_income_joint"]
-    ad = single_row_per_loan(accounts.distinct(), acct_cols)
+    ad = single_row_per_loan(accounts, acct_cols)
     ad = ad.select("loan_id", *[F.when(F.col("single"), F.col(c)).alias(c) for c in acct_cols])
     cred_cols = ["defaulters_2yrs", "defaulters_amount", "public_records",
                  "public_record_bankruptcies", "enquiries_6mnths", "late_fee", "hardship_flag",
                  "hardship_type", "hardship_length", "hardship_amount"]
-    cd = single_row_per_loan(credit.distinct(), cred_cols)
+    cd = single_row_per_loan(credit, cred_cols)
     cd = cd.select("loan_id", *[F.when(F.col("single"), F.col(c)).alias(c) for c in cred_cols])
     j = ld.join(ad, "loan_id", "left").join(cd, "loan_id", "left")
     inc = F.col("annual_income").cast("double")

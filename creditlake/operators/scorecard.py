@@ -365,19 +365,19 @@ def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: Dat
     rows in credit history, loans or accounts, gets a NULL score.
     """
     from .loans import newest_payment_state
-    credit = defaulters.distinct().where(F.col("loan_id").isNotNull())
+    credit = defaulters.where(F.col("loan_id").isNotNull())
     members = credit.groupBy("loan_id").agg(
         F.min("member_id").alias("lo"), F.max("member_id").alias("hi"),
         F.count("member_id").alias("known"), F.count(F.lit(1)).alias("all"))
     member = F.when((F.col("lo") == F.col("hi")) & (F.col("known") == F.col("all")), F.col("lo"))
     c = _single_rows(credit, "c")
-    p = newest_payment_state(payments.distinct()).select(
+    p = newest_payment_state(payments).select(
         "loan_id", F.lit(True).alias("p_present"),
         R.last_payment_pts("last_payment_amount", "installment", card).alias("last_payment_pts"),
         R.total_payment_pts("total_payment_recorded", "funded_amount_investor", card)
         .alias("total_payment_pts"))
-    ln = _single_rows(loans.distinct().where(F.col("loan_id").isNotNull()), "l")
-    ac = _single_rows(accounts.distinct().where(F.col("loan_id").isNotNull()), "a")
+    ln = _single_rows(loans.where(F.col("loan_id").isNotNull()), "l")
+    ac = _single_rows(accounts.where(F.col("loan_id").isNotNull()), "a")
     j = (members.select("loan_id", member.alias("member_id"))
          .join(c, "loan_id").join(p, "loan_id", "left")
          .join(ln, "loan_id", "left").join(ac, "loan_id", "left"))
