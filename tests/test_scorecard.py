@@ -96,7 +96,7 @@ def test_join_shape(spark, copies, rows, all_null, null_score):
         == null_score
 
 
-def test_expand_spreads_large_multiplicities(spark):
+def test_expand_repeats_rows_in_bounded_chunks(spark):
     df = spark.createDataFrame([("a", 10000), ("b", 3), ("c", 4097)], "k string, n long")
     counts = {r.k: r["count"] for r in SC.expand(df, chunk=4096).groupBy("k").count().collect()}
     assert counts == {"a": 10000, "b": 3, "c": 4097}
@@ -186,3 +186,21 @@ def test_custom_card_changes_cutoffs(spark):
     got2 = {r.member_id: r.loan_final_grade
             for r in SC.score_loans(*tables(spark, CASES[:1]), card=card2).collect()}
     assert got2 == {"best": "B"}
+
+
+def test_hot_member_joins_as_a_few_combinations(spark):
+    # A made-up member holding most of all payment rows (20,000 of them).
+    case = [CASES[0], CASES[2]]
+    customers, payments, defaulters, loans, accounts = tables(spark, case)
+    hot = spark.range(20000).select(
+        F.lit("best").alias("member_id"), F.lit("Lbest").alias("loan_id"),
+        F.lit(100.0).cast("float").alias("installment"),
+        (F.col("id") % 3 * 100.0).cast("float").alias("last_payment_amount"),
+        F.lit(5000.0).cast("float").alias("total_payment_recorded"),
+        F.lit(10000.0).alias("funded_amount_investor"))
+    payments = payments.unionByName(hot, allowMissingColumns=True)
+    sc = SC.MemberScorecard(customers, payments, defaulters, loans, accounts)
+    assert sc.payers.where(F.col("member_id") == "best").count() <= 24
+    out = SC.expand(sc.scores)
+    assert out.count() == 20002
+    assert out.where(F.col("member_id") == "best").count() == 20001
