@@ -2,7 +2,7 @@
 and borrower segments.
 
 All use Spark ML estimators, so features are built and models trained on
-the executors; nothing is collected to the driver but fitted coefficients.
+the executors; nothing but fitted coefficients reaches the Spark driver.
 Loans are split deterministically: a loan whose SHA-256 id starts with 0-3
 (about a quarter) is held out for evaluation and never used for fitting.
 """
