@@ -152,3 +152,33 @@ def test_payment_state_merge_is_idempotent_and_order_free(spark, data_dir, work_
     P.upsert_payment_state(spark, state, a, version="0002")
     final = P.upsert_payment_state(spark, state, a, version="0003")
     assert sorted(final.collect()) == sorted(whole.collect())
+
+
+def test_csv_feed_binds_by_position_and_keeps_bad_fields(spark, work_dir):
+    # A made-up loans CSV: header names differ from the schema, one amount is
+    # not a number and one row is short.
+    path = f"{work_dir}/loans.csv"
+    with open(path, "w") as f:
+        f.write("a,b,c,d,e,f,g,h,i,j,k,l,m\n")
+        f.write("L1,M1,A1,1000.0,1000.0, 36 months,5.5%,50.0,2020-01-05,Current,car,t,Cash\n")
+        f.write("L2,M2,A2,oops,2000.0,60 months,null,70.0,2021-02-03,Fully Paid,car,t,Cash\n")
+        f.write("L3,M3\n")
+    from creditlake.sources.feeds import read_feed
+    rows = {r.loan_id: r for r in read_feed(spark, work_dir, LOANS, fmt="csv").collect()}
+    assert rows["L1"].term == " 36 months" and rows["L1"].loan_amnt == 1000.0
+    assert rows["L2"].loan_amnt is None and rows["L2"].fnd_amt == 2000.0
+    assert rows["L3"].mem_id == "M3" and rows["L3"].acc_id is None
+    cleaned = {r.loan_id: r for r in clean_feed(read_feed(spark, work_dir, LOANS, fmt="csv"),
+                                                 LOANS).collect()}
+    assert cleaned["L1"].term == 36 and cleaned["L2"].interest is None
+
+
+def test_dated_csv_drop_is_the_previous_day(spark, work_dir):
+    from creditlake.sources.feeds import read_dated_feed
+    # A made-up daily drop file for 3 November 2026.
+    with open(f"{work_dir}/customer_drop_03112026.csv", "w") as f:
+        f.write("cust_id,mem_id,fst_name,lst_name,prm_status,age,state,country\n")
+        f.write("C1,M1,Ann,Lee,TRUE, 42 ,Ohio,United States\n")
+    rows = read_dated_feed(spark, work_dir, dt.date(2026, 11, 4), fmt="csv").collect()
+    assert [tuple(r) for r in rows] == [("C1", "M1", "Ann", "Lee", "TRUE", " 42 ", "Ohio",
+                                         "United States")]
