@@ -54,21 +54,25 @@ def _scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD):
 # ---------------------------------------------------------------- audits
 
 def interest_sentinel_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw loans whose interest is exactly the text 'null', before cleaning."""
     return C.sentinel_rows(read_feed(spark, root, LOANS), "interest")
 
 
 def interest_missing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Loans with a NULL interest rate in the raw feed and after cleaning."""
     return C.missing_counts(read_feed(spark, root, LOANS), "interest")
 
 
 def term36_rate_above5_loans(spark: SparkSession, root: str, term: int = 36,
                              above: float = 5.0) -> DataFrame:
+    """Cleaned loans with the given term and an interest rate above ``above``."""
     return LN.loans_by_term_and_rate(cleaned(spark, root, LOANS), term, above).select(
         "loan_id", "member_id", "account_id", "funded_amount", "term", "interest",
         "issue_date", "loan_status")
 
 
 def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys that two or more distinct source triples share, per feed."""
     parts = [Q.key_collisions(spec, read_feed(spark, root, spec)) for spec in FEEDS]
     out = parts[0]
     for p in parts[1:]:
@@ -77,10 +81,12 @@ def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_key_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose customer records carry several keys because age or state differ."""
     return CU.customer_key_changes(cleaned(spark, root, CUSTOMERS))
 
 
 def sentinel_text_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column of every raw table: exact 'null' texts, other-case variants and NULLs."""
     parts = [Q.sentinel_profile(t, read_table(spark, root, t)) for t in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -103,11 +109,13 @@ def raw_feed_quarantine(spark: SparkSession, root: str, store_root: str | None =
 
 
 def unparseable_values_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values of typed text columns that do not parse, with their row counts."""
     return Q.unparseable_values(read_feed(spark, root, LOANS), read_feed(spark, root, ACCOUNTS),
                                 read_drops(spark, root))
 
 
 def reload_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and extra copies of every raw table."""
     parts = [Q.duplicate_rows(t, read_table(spark, root, t)) for t in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -116,6 +124,7 @@ def reload_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def members_with_several_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Members holding two or more distinct loans, with their funded total."""
     return Q.members_with_several_loans(cleaned(spark, root, LOANS))
 
 
@@ -131,36 +140,43 @@ def _clean_job(spark, root, spec, at, store_root, date_format="yyyy-MM-dd") -> D
 
 def clean_customers_feed(spark: SparkSession, root: str, at=None,
                          store_root: str | None = None) -> DataFrame:
+    """Clean the customer feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, CUSTOMERS, at, store_root)
 
 
 def clean_accounts_feed(spark: SparkSession, root: str, at=None,
                         store_root: str | None = None) -> DataFrame:
+    """Clean the account feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, ACCOUNTS, at, store_root)
 
 
 def clean_loans_feed(spark: SparkSession, root: str, at=None, store_root: str | None = None,
                      date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Clean the loan feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, LOANS, at, store_root, date_format)
 
 
 def clean_payments_feed(spark: SparkSession, root: str, at=None,
                         store_root: str | None = None) -> DataFrame:
+    """Clean the payment feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, PAYMENTS, at, store_root)
 
 
 def clean_defaulters_feed(spark: SparkSession, root: str, at=None,
                           store_root: str | None = None) -> DataFrame:
+    """Clean the credit-history feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, DEFAULTERS, at, store_root)
 
 
 def clean_investors_feed(spark: SparkSession, root: str, at=None,
                          store_root: str | None = None) -> DataFrame:
+    """Clean the investor-stake feed and append it to its store as the load of time ``at``."""
     return _clean_job(spark, root, INVESTORS, at, store_root)
 
 
 def clean_all_feeds(spark: SparkSession, root: str, at=None,
                     store_root: str | None = None) -> DataFrame:
+    """Batch load of all six feeds with one load time; rows written per feed."""
     return P.clean_all(spark, root, _store(spark, store_root), at)
 
 
@@ -193,6 +209,7 @@ def previous_day_customer_drop(spark: SparkSession, root: str,
 
 def register_lending_catalog(spark: SparkSession, root: str, db: str = SCORE_DB,
                              store_root: str | None = None, at=None) -> DataFrame:
+    """Load the feeds, register the six stores as external tables; one row per declared column."""
     store = _store(spark, store_root)
     P.clean_all(spark, root, store, at)
     names = CAT.register_lending_tables(spark, db, store)
@@ -201,6 +218,7 @@ def register_lending_catalog(spark: SparkSession, root: str, db: str = SCORE_DB,
 
 def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
                        store_root: str | None = None, at=None) -> DataFrame:
+    """Rows held by each registered lending table except investors."""
     store = _store(spark, store_root)
     P.clean_all(spark, root, store, at)
     CAT.register_lending_tables(spark, db, store)
@@ -211,14 +229,17 @@ def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
 # ------------------------------------------------------------- customers
 
 def customers_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records per (state, country)."""
     return CU.customers_by_place(cleaned(spark, root, CUSTOMERS))
 
 
 def premium_customers_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Premium customer records per (country, age band)."""
     return CU.premium_by_age(cleaned(spark, root, CUSTOMERS))
 
 
 def premium_members_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct premium members per (country, state)."""
     return CU.premium_members(cleaned(spark, root, CUSTOMERS))
 
 
@@ -233,36 +254,44 @@ def premium_member_share(spark: SparkSession, root: str, db: str = SCORE_DB,
 
 
 def approx_members_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct members per (country, state), from mergeable sketches."""
     return CU.approx_members_by_place(cleaned(spark, root, CUSTOMERS))
 
 
 # ------------------------------------------------------------- investors
 
 def investor_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per investor: distinct stakes, loans funded and total amount staked."""
     return INV.investor_exposure(cleaned(spark, root, INVESTORS))
 
 
 def top_investors_by_funding(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k investors with the largest total amount staked."""
     return INV.top_investors(INV.investor_exposure(cleaned(spark, root, INVESTORS)), k)
 
 
 def loan_funding_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose investor stakes do not add up to the funded amount."""
     return INV.loan_funding_gap(cleaned(spark, root, LOANS), cleaned(spark, root, INVESTORS))
 
 
 def investor_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan: investors, total staked and the largest investor's share."""
     return INV.investor_concentration(cleaned(spark, root, INVESTORS))
 
 
 def investor_coinvestment_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of investors linked, transitively, by co-funding loans."""
     return INV.coinvestment_groups(spark, read_feed(spark, root, INVESTORS))
 
 
 def investors_by_place_and_type(spark: SparkSession, root: str) -> DataFrame:
+    """Investors, stakes and amount staked per investor country, state and type."""
     return INV.investors_by_place_and_type(cleaned(spark, root, INVESTORS))
 
 
 def investor_grade_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per investor and loan grade: stakes held and amount staked."""
     return INV.investor_grade_exposure(cleaned(spark, root, INVESTORS),
                                        cleaned(spark, root, ACCOUNTS))
 
@@ -278,69 +307,84 @@ def payment_state_upsert(spark: SparkSession, root: str,
 
 
 def loan_book_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, funded total and mean interest per (grade, term)."""
     return LN.loan_book_by_grade(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
 
 
 def issue_vintage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue month: loans, funded total and the share that went bad."""
     return LN.issue_vintage_summary(cleaned(spark, root, LOANS))
 
 
 def hardship_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Hardship plans by type: loans, mean length and total amount."""
     return LN.hardship_summary(cleaned(spark, root, DEFAULTERS))
 
 
 def loan_to_income_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Mean ratio of funded amount to annual income per grade."""
     return LN.loan_to_income_by_grade(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
 
 
 def amortization_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly repayment schedule of every loan with usable terms."""
     return LN.amortization_schedule(cleaned(spark, root, LOANS))
 
 
 def approx_amount_quantiles_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of funded amount per grade."""
     return LN.amount_quantiles_by_grade(cleaned(spark, root, LOANS),
                                         cleaned(spark, root, ACCOUNTS))
 
 
 def approx_top_employer_titles(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k most common normalised job titles among accounts."""
     return LN.top_employer_titles(cleaned(spark, root, ACCOUNTS), k)
 
 
 def overdue_open_loans(spark: SparkSession, root: str,
                        as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Open loans whose newest payment state is past its next payment date."""
     return LN.overdue_open_loans(cleaned(spark, root, PAYMENTS), cleaned(spark, root, LOANS),
                                  as_of)
 
 
 def member_credit_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per borrower across all of their loans."""
     return LN.member_credit_profile(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS),
                                     cleaned(spark, root, DEFAULTERS))
 
 
 def status_points_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw loan status: rows carrying it and the status points it earns."""
     return LN.status_points_coverage(cleaned(spark, root, LOANS))
 
 
 # ------------------------------------------------------------- scorecard
 
 def payment_history_points(spark: SparkSession, root: str) -> DataFrame:
+    """Payer rows (payment x customer of a member) with their payment points."""
     return SC.payment_history_points(cleaned(spark, root, CUSTOMERS),
                                      cleaned(spark, root, PAYMENTS))
 
 
 def off_par_payers(spark: SparkSession, root: str, par: int = 500) -> DataFrame:
+    """Payer rows whose last-payment or total-payment points differ from ``par``."""
     return SC.off_par_payers(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS), par)
 
 
 def default_history_points(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-history rows with their payer rows and five default-history points."""
     return SC.expand(_scorecard(spark, root).defaults)
 
 
 def financial_health_points(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard rows with all eleven rule points."""
     return SC.expand(_scorecard(spark, root).financial)
 
 
 def score_components(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard rows with the three weighted components."""
     return SC.expand(_scorecard(spark, root).components)
 
 
@@ -366,43 +410,52 @@ def borrower_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT
 
 
 def borrowers_in_grades(spark: SparkSession, root: str, grades=("B",)) -> DataFrame:
+    """Scorecard rows whose final grade is one of ``grades``."""
     return SC.with_grades(scorecard_rows(spark, root), grades)
 
 
 def loan_level_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Score and grade of each loan from its own rows, joined by loan."""
     return SC.loan_level_scores(cleaned(spark, root, PAYMENTS), cleaned(spark, root, DEFAULTERS),
                                 cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
 
 
 def scorecard_member_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per member: rows in each scorecard input and the scorecard rows they produce."""
     return SC.member_fanout(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS),
                             cleaned(spark, root, DEFAULTERS), cleaned(spark, root, LOANS),
                             cleaned(spark, root, ACCOUNTS))
 
 
 def orphan_credit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-history rows whose member has no payer, with the reason."""
     return SC.orphan_credit_history(cleaned(spark, root, CUSTOMERS),
                                     cleaned(spark, root, PAYMENTS),
                                     cleaned(spark, root, DEFAULTERS))
 
 
 def rule_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorecard rule: rows where it gave no points, and all rows."""
     return SC.rule_null_counts(_scorecard(spark, root))
 
 
 def grade_mix_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard rows and mean score per (country, state, grade)."""
     return SC.grade_mix_by_place(_scorecard(spark, root))
 
 
 def score_band_histogram(spark: SparkSession, root: str, width: int = 250) -> DataFrame:
+    """Scorecard rows per score band of ``width`` points."""
     return SC.score_band_histogram(_scorecard(spark, root), width)
 
 
 def approx_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Percentiles of the non-NULL scorecard scores (exact nearest rank)."""
     return SC.score_percentiles(_scorecard(spark, root))
 
 
 def review_sample_by_grade(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Up to k members per grade, chosen by SHA-256 of the member id."""
     sc = _scorecard(spark, root)
     s = sc.scores.select("member_id", "loan_final_grade")
     return SC.review_sample(s, k)
@@ -427,12 +480,14 @@ def customer_drops_backfill(spark: SparkSession, root: str,
                             from_date: dt.date = dt.date(2026, 10, 1),
                             to_date: dt.date = dt.date(2026, 12, 31),
                             store_root: str | None = None) -> DataFrame:
+    """Load every daily drop of a date range not yet in the store; rows held per drop."""
     return P.backfill_drops(spark, read_drops(spark, root), _store(spark, store_root),
                             from_date, to_date)
 
 
 def customer_drop_history(spark: SparkSession, root: str,
                           store_root: str | None = None) -> DataFrame:
+    """Version history of each customer record across the daily drops."""
     from ..operators.history import drop_history
     store = _store(spark, store_root)
     hist = drop_history(read_drops(spark, root))
@@ -461,6 +516,7 @@ def score_weight_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borrower_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """K-means segments of borrowers by income, loan size, rate and credit history."""
     from ..operators.models import borrower_segments as segments
     return segments(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS),
                     cleaned(spark, root, DEFAULTERS), k)
