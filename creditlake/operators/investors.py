@@ -92,6 +92,34 @@ def investor_grade_exposure(stakes: DataFrame, accounts: DataFrame) -> DataFrame
         F.sum("loan_fund_amnt").alias("funded_total"))
 
 
+def loan_issue_months(loans: DataFrame) -> DataFrame:
+    """The issue month of each loan: its single distinct month, else NULL.
+
+    A loan with rows of different months, or with some rows of unknown
+    date, has no single month.
+    """
+    month = F.trunc("issue_date", "month")
+    g = loans.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
+        F.min(month).alias("lo"), F.max(month).alias("hi"),
+        F.count(month).alias("dated"), F.count(F.lit(1)).alias("rows"))
+    single = (F.col("lo") == F.col("hi")) & (F.col("dated") == F.col("rows"))
+    return g.select("loan_id", F.when(single, F.col("lo")).alias("issue_month"))
+
+
+def investor_exposure_by_vintage(stakes: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per (investor, loan issue month): distinct stakes and amount staked.
+
+    The per-loan month is a min/max reduction keyed by loan, so the join
+    pairs every stake with at most one row and the hot investor's stakes
+    are spread by loan before being summed per investor.
+    """
+    d = stakes.distinct()
+    j = d.join(loan_issue_months(loans), "loan_id", "left")
+    return j.groupBy("investor_id", "issue_month").agg(
+        F.count_distinct("investor_loan_id").alias("stakes"),
+        F.sum("loan_fund_amnt").alias("funded_total"))
+
+
 def coinvestment_groups(spark: SparkSession, stakes: DataFrame,
                         checkpoint_every: int = 1) -> DataFrame:
     """Connected components of investors linked by co-funding a loan.

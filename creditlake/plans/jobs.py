@@ -296,6 +296,12 @@ def investor_grade_exposure(spark: SparkSession, root: str) -> DataFrame:
                                        cleaned(spark, root, ACCOUNTS))
 
 
+def investor_exposure_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Per investor and loan issue month: stakes held and amount staked."""
+    return INV.investor_exposure_by_vintage(cleaned(spark, root, INVESTORS),
+                                            cleaned(spark, root, LOANS))
+
+
 # ----------------------------------------------------------------- loans
 
 def payment_state_upsert(spark: SparkSession, root: str,

@@ -178,3 +178,16 @@ def test_weight_fit_and_segments(spark, data_dir):
         .select("member_id").distinct().count()
     assert seg.count() == members == seg.select("member_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_issue_month_needs_one_known_month(spark):
+    # Made-up loans: one with a single month, one with two months, one with an
+    # unknown date beside a known one.
+    from creditlake.operators.investors import loan_issue_months
+    import datetime as dt
+    rows = [("L1", dt.date(2020, 1, 5)), ("L1", dt.date(2020, 1, 20)),
+            ("L2", dt.date(2020, 1, 5)), ("L2", dt.date(2020, 2, 5)),
+            ("L3", dt.date(2020, 3, 5)), ("L3", None)]
+    df = spark.createDataFrame(rows, "loan_id string, issue_date date")
+    got = {r.loan_id: r.issue_month for r in loan_issue_months(df).collect()}
+    assert got == {"L1": dt.date(2020, 1, 1), "L2": None, "L3": None}
