@@ -149,7 +149,7 @@ def open_pairs(first: DataFrame, known: DataFrame, percent: int) -> DataFrame:
         (a["gram"] == b["gram"]) & (F.col("label_a") != F.col("label_b"))
         & ((F.col("label_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b")))
         & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-        & _gap_fits(F.col("at_a") + F.col("at_b"), n_a, n_b, percent)
+        & _gap_fits(F.col("at_a") + F.col("at_b") + F.abs((n_a - F.col("at_a")) - (n_b - F.col("at_b"))), n_a, n_b, percent)
         & ((F.col("hub_a") != F.col("hub_b")) | _gap_fits(F.abs(F.col("gap_a") - F.col("gap_b")), n_a, n_b, percent))
     )).select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
