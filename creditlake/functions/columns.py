@@ -29,8 +29,9 @@ def term_months(c: str | Column) -> Column:
 
 
 def interest_percent(c: str | Column) -> Column:
-    """Interest rate: delete every '%', read the rest as a number (not /100)."""
-    return _to_float(F.regexp_replace(col_of(c), "%", ""))
+    """Interest rate: delete every '%', read the rest as a plain decimal (not /100), else NULL."""
+    text = F.trim(F.regexp_replace(col_of(c), "%", ""))
+    return _to_float(F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text))
 
 
 def employment_years(c: str | Column) -> Column:

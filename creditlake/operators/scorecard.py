@@ -53,10 +53,11 @@ def compact(df: DataFrame, cols: list[str] | tuple[str, ...], n: str = "n") -> D
 def expand(df: DataFrame, n: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``n`` times and drop ``n``.
 
-    Two generators in one pass: each row first becomes ceil(n / chunk)
-    pieces, and each piece then yields at most ``chunk`` copies. Arrays
-    never exceed ``chunk`` elements, so memory per row stays bounded however
-    large n is, and no shuffle or second pass over the input is added.
+    Each row first becomes ceil(n / chunk) pieces. The pieces are dealt out
+    evenly, and each then yields at most ``chunk`` copies. So neither a row
+    with a large n nor a task full of them emits most of the result. The
+    number of partitions is given, as adaptive execution would otherwise
+    merge the small pieces into one task.
     """
     cols = [c for c in df.columns if c != n]
     pieces = df.select(*cols, F.col(n),
@@ -64,6 +65,8 @@ def expand(df: DataFrame, n: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
                                             F.floor((F.col(n) - 1) / chunk).cast("long")))
                        .alias("_p"))
     size = F.least(F.lit(chunk).cast("long"), F.col(n) - F.col("_p") * chunk)
+    conf = df.sparkSession.conf
+    pieces = pieces.repartition(int(conf.get("spark.sql.shuffle.partitions")), *cols, F.col(n), "_p")
     return pieces.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")) \
         .drop("_i")
 

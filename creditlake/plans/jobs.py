@@ -15,6 +15,7 @@ output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from ..operators import scorecard as SC
 from ..session import new_work_dir
 from ..sources import catalog as CAT
 from ..sources.feeds import read_drops, read_feed, read_table
-from ..sources.store import read_load, read_store
+from ..sources.store import feed_dir, path_exists, read_load, read_store
 from . import pipeline as P
 
 SCORE_DB = "lending"
@@ -40,6 +41,11 @@ def _store(spark: SparkSession, store_root: str | None) -> str:
     return store_root or new_work_dir(spark, "lending-store")
 
 
+def _load_time(store_root: str | None, at):
+    """``at``; without one, a load into a given store is new and takes the present time."""
+    return dt.datetime.now(dt.timezone.utc) if at is None and store_root else at
+
+
 def cleaned(spark: SparkSession, root: str, spec, at=None) -> DataFrame:
     """A feed cleaned in flight (a projection fused into the raw scan)."""
     return C.clean_feed(read_feed(spark, root, spec), spec, at)
@@ -100,7 +106,7 @@ def raw_feed_quarantine(spark: SparkSession, root: str, store_root: str | None =
     out = None
     for spec in FEEDS:
         bad = Q.quarantine_rows(spec, read_feed(spark, root, spec))
-        target = f"{store}/quarantine/{spec.feed}"
+        target = f"{store}/quarantine/{spec.feed}/run_{uuid.uuid4().hex}"
         from ..sources.store import commit_folder
         commit_folder(spark, bad, target, count_rows=False)
         part = spark.read.parquet(target).select("feed", "record_id", "column_name", "reason")
@@ -131,7 +137,7 @@ def members_with_several_loans(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- cleaning
 
 def _clean_job(spark, root, spec, at, store_root, date_format="yyyy-MM-dd") -> DataFrame:
-    store = _store(spark, store_root)
+    store, at = _store(spark, store_root), _load_time(store_root, at)
     df = C.clean_feed(read_feed(spark, root, spec), spec, at, date_format)
     from ..sources.store import write_load
     write_load(spark, df, store, spec, at)
@@ -177,13 +183,14 @@ def clean_investors_feed(spark: SparkSession, root: str, at=None,
 def clean_all_feeds(spark: SparkSession, root: str, at=None,
                     store_root: str | None = None) -> DataFrame:
     """Batch load of all six feeds with one load time; rows written per feed."""
-    return P.clean_all(spark, root, _store(spark, store_root), at)
+    return P.clean_all(spark, root, _store(spark, store_root), _load_time(store_root, at),
+                       count_held=False)
 
 
 def clean_all_feeds_restart(spark: SparkSession, root: str, at=None,
                             store_root: str | None = None) -> DataFrame:
     """Resumable batch load; reports the rows each store holds for load time ``at``."""
-    store = _store(spark, store_root)
+    store, at = _store(spark, store_root), _load_time(store_root, at)
     P.clean_all(spark, root, store, at)
     stamp = C.load_time_literal(at)
     rows = []
@@ -207,11 +214,18 @@ def previous_day_customer_drop(spark: SparkSession, root: str,
 
 # --------------------------------------------------------------- catalog
 
+def _filled_store(spark: SparkSession, root: str, store_root: str | None, at) -> str:
+    """The cleaned store; the feeds are loaded into it if ``at`` is given or it lacks any."""
+    store = _store(spark, store_root)
+    lacking = FEEDS if at else tuple(s for s in FEEDS if not path_exists(spark, feed_dir(store, s)))
+    P.clean_all(spark, root, store, _load_time(store_root, at), feeds=lacking)
+    return store
+
+
 def register_lending_catalog(spark: SparkSession, root: str, db: str = SCORE_DB,
                              store_root: str | None = None, at=None) -> DataFrame:
-    """Load the feeds, register the six stores as external tables; one row per declared column."""
-    store = _store(spark, store_root)
-    P.clean_all(spark, root, store, at)
+    """Register the six cleaned stores as external tables; one row per declared column."""
+    store = _filled_store(spark, root, store_root, at)
     names = CAT.register_lending_tables(spark, db, store)
     return CAT.declared_columns(spark, db, names)
 
@@ -219,8 +233,7 @@ def register_lending_catalog(spark: SparkSession, root: str, db: str = SCORE_DB,
 def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
                        store_root: str | None = None, at=None) -> DataFrame:
     """Rows held by each registered lending table except investors."""
-    store = _store(spark, store_root)
-    P.clean_all(spark, root, store, at)
+    store = _filled_store(spark, root, store_root, at)
     CAT.register_lending_tables(spark, db, store)
     names = [CAT.TABLE_NAMES[s.feed] for s in FEEDS if s.feed != "investors"]
     return CAT.row_counts({n: CAT.read_catalog_table(spark, db, n) for n in names})
@@ -404,10 +417,10 @@ def borrower_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT
                        at=None) -> DataFrame:
     """Flagship: load the five scored feeds into the cleaned store, read them
     back, score and grade every borrower, and publish customers_loan_score."""
-    store = _store(spark, store_root)
+    store, at = _store(spark, store_root), _load_time(store_root, at)
     specs = (CUSTOMERS, PAYMENTS, DEFAULTERS, LOANS, ACCOUNTS)
     P.clean_all(spark, root, store, at, feeds=specs)
-    t = {s.feed: read_store(spark, store, s) for s in specs}
+    t = {s.feed: read_load(spark, store, s, at) for s in specs}
     scores = SC.score_loans(t["customers"], t["payments"], t["defaulters"], t["loans"],
                             t["accounts"], card)
     CAT.publish_table(spark, scores, "customers_loan_score",
@@ -468,7 +481,7 @@ def review_sample_by_grade(spark: SparkSession, root: str, k: int = 100) -> Data
 
 
 def publish_results_rerun(spark: SparkSession, root: str, db: str = SCORE_DB,
-                          store_root: str | None = None, runs: int = 2) -> DataFrame:
+                          store_root: str | None = None, runs: int = 1) -> DataFrame:
     """Publish premium share and scorecard; re-running replaces, never mixes."""
     store = _store(spark, store_root)
     results = {
@@ -483,12 +496,14 @@ def publish_results_rerun(spark: SparkSession, root: str, db: str = SCORE_DB,
 
 
 def customer_drops_backfill(spark: SparkSession, root: str,
-                            from_date: dt.date = dt.date(2026, 10, 1),
-                            to_date: dt.date = dt.date(2026, 12, 31),
+                            from_date: dt.date | None = None, to_date: dt.date | None = None,
                             store_root: str | None = None) -> DataFrame:
-    """Load every daily drop of a date range not yet in the store; rows held per drop."""
+    """Load every daily drop of a date range not yet in the store; rows held per drop.
+
+    Without a first or last date the range is open on that side.
+    """
     return P.backfill_drops(spark, read_drops(spark, root), _store(spark, store_root),
-                            from_date, to_date)
+                            from_date or dt.date.min, to_date or dt.date.max)
 
 
 def customer_drop_history(spark: SparkSession, root: str,
@@ -497,7 +512,7 @@ def customer_drop_history(spark: SparkSession, root: str,
     from ..operators.history import drop_history
     store = _store(spark, store_root)
     hist = drop_history(read_drops(spark, root))
-    target = f"{store}/customer_drop_history"
+    target = f"{store}/customer_drop_history/run_{uuid.uuid4().hex}"
     from ..sources.store import commit_folder
     commit_folder(spark, hist, target, count_rows=False)
     return spark.read.parquet(target)

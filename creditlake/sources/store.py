@@ -100,8 +100,10 @@ def commit_folder(spark: SparkSession, df: DataFrame, target: str,
     out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count_rows else df
     out.write.mode("errorifexists").parquet(attempt)
     fs.mkdirs(parent)
-    if fs.exists(target) or not fs.rename(attempt, target):
+    if fs.exists(target):
         return None
+    if not fs.rename(attempt, target):
+        raise OSError(f"could not move {attempt} to {target}")
     return int(obs.get["rows"]) if count_rows else 0
 
 
