@@ -47,8 +47,8 @@ class Scorecard:
     # Sub-grade factors for sub-grades 1 to 5.
     sub_grade_factors: tuple[Decimal, ...] = (
         Decimal("1"), Decimal("0.8"), Decimal("0.6"), Decimal("0.4"), Decimal("0.2"))
-    # Single-cell exceptions to base x factor: E5 scores 60.
-    grade_overrides: tuple[tuple[str, int], ...] = (("E5", 60),)
+    # Cells with a factor of their own.
+    cell_factors: tuple[tuple[str, Decimal], ...] = (("E5", Decimal("0.6")),)
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -60,14 +60,12 @@ class Scorecard:
         return {"A": p.excellent, "B": p.very_good, "C": p.good, "D": p.bad,
                 "E": p.very_bad, "F": p.unacceptable, "G": p.unacceptable}
 
-    def grade_points(self) -> dict[str, int]:
+    def grade_points(self) -> dict[str, Decimal]:
         """Points per sub-grade cell, derived from base points and factors."""
-        cells = {}
-        for grade, base in self.grade_base().items():
-            for n, factor in enumerate(self.sub_grade_factors, start=1):
-                cells[f"{grade}{n}"] = int(Decimal(base) * factor)
-        cells.update(dict(self.grade_overrides))
-        return cells
+        own = dict(self.cell_factors)
+        return {f"{grade}{n}": base * own.get(f"{grade}{n}", factor)
+                for grade, base in self.grade_base().items()
+                for n, factor in enumerate(self.sub_grade_factors, start=1)}
 
 
 DEFAULT_CARD = Scorecard()
@@ -188,12 +186,14 @@ def grade_pts(grade, sub_grade, card: Scorecard = DEFAULT_CARD) -> Column:
     """Points of a (grade, sub-grade) cell, looked up in a literal map.
 
     The sub-grade's letter must equal the grade, except that F and G
-    sub-grades may be mixed; anything else is NULL.
+    sub-grades may be mixed; anything else is NULL. The points are whole
+    numbers unless the card gives fractions.
     """
     g = col_of(grade)
     s = col_of(sub_grade)
     cells = card.grade_points()
-    cell_map = F.create_map(*[x for k, v in cells.items() for x in (F.lit(k), _int(v))])
+    kind = "int" if all(v == int(v) for v in cells.values()) else "decimal(12,4)"
+    cell_map = F.create_map(*[x for k, v in cells.items() for x in (F.lit(k), F.lit(v).cast(kind))])
     letter = F.substring(s, 1, 1)
     lowest = ("F", "G")
     same_letter = (letter == g) | (g.isin(*lowest) & letter.isin(*lowest))
@@ -205,7 +205,7 @@ def weighted(weight: Decimal, *points: str | Column) -> Column:
     """weight x sum(points) in exact decimal arithmetic; NULL if any point is NULL."""
     total = None
     for pt in points:
-        c = col_of(pt).cast("decimal(10,0)")
+        c = col_of(pt).cast("decimal(12,4)")
         total = c if total is None else total + c
     return (F.lit(weight) * total).cast(SCORE_TYPE)
 

@@ -171,8 +171,8 @@ def top_employer_titles(accounts: DataFrame, k: int = 20) -> DataFrame:
     count is a map-side-combined aggregation and the top k a per-partition
     top-k merge, so counts are exact at no more cost than a sketch.
     """
-    title = F.lower(F.regexp_replace(F.trim(F.regexp_replace(
-        F.col("employee_designation"), r"\s+", " ")), r"^\s+|\s+$", ""))
+    # All white space, non-breaking and ideographic spaces included.
+    title = F.lower(F.trim(F.regexp_replace("employee_designation", r"(?U)\s+", " ")))
     raw = F.col("employee_designation")
     t = accounts.where(raw.isNotNull() & (raw != "null")).select(title.alias("title")) \
         .where(F.col("title") != "")

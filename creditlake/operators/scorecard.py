@@ -444,6 +444,17 @@ def member_fanout(customers: DataFrame, payments: DataFrame, defaulters: DataFra
                     rows.alias("scorecard_rows"))
 
 
+def member_skew(sc: MemberScorecard) -> DataFrame:
+    """Per credit-history member: scorecard rows, distinct ones, and copies of the most frequent one.
+
+    Counted on the compact form, without expanding it.
+    """
+    rows = sc.scores_keyed.groupBy("d_member", *SCORE_COLUMNS).agg(F.sum("n").alias("n"))
+    return rows.groupBy(F.col("d_member").alias("member_id")).agg(
+        F.sum("n").cast("long").alias("expanded_rows"), F.count(F.lit(1)).alias("combinations"),
+        F.max("n").cast("long").alias("largest_combination"))
+
+
 def orphan_credit_history(customers: DataFrame, payments: DataFrame,
                           defaulters: DataFrame) -> DataFrame:
     """Credit rows whose member has no payer, with the reason.

@@ -26,6 +26,7 @@ from ..operators import cleaning as C
 from ..operators import customers as CU
 from ..operators import investors as INV
 from ..operators import loans as LN
+from ..operators import portfolio as PF
 from ..operators import quality as Q
 from ..operators import scorecard as SC
 from ..session import new_work_dir
@@ -239,8 +240,39 @@ def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
     return CAT.row_counts({n: CAT.read_catalog_table(spark, db, n) for n in names})
 
 
+def daily_lending_run(spark: SparkSession, root: str, at=None, db: str = SCORE_DB,
+                      store_root: str | None = None) -> DataFrame:
+    """The daily job: load the six feeds, register them, publish the customer reports and the scorecard.
+
+    The four tables are made from the registered tables, of the rows of load time ``at``
+    alone. Repeating a load time adds nothing. Returns the rows of each published table.
+    """
+    store, at = _store(spark, store_root), _load_time(store_root, at)
+    P.clean_all(spark, root, store, at)
+    CAT.register_lending_tables(spark, db, store)
+    feeds = {}
+    for feed, name in CAT.TABLE_NAMES.items():
+        spark.catalog.refreshTable(f"{db}.{name}")
+        feeds[feed] = CAT.read_catalog_table(spark, db, name).where(F.col("ingest_date") == C.load_time_literal(at))
+    results = {
+        "customers_by_place": CU.customers_by_place(feeds["customers"]),
+        "premium_customers_by_age": CU.premium_by_age(feeds["customers"]),
+        "customer_premium_details": CU.premium_share(feeds["customers"]),
+        "customers_loan_score": SC.score_loans(feeds["customers"], feeds["payments"], feeds["defaulters"], feeds["loans"], feeds["accounts"]),
+    }
+    for name, df in results.items():
+        CAT.publish_table(spark, df, name, f"{store}/published/{name}", db)
+    return CAT.row_counts({name: CAT.read_catalog_table(spark, db, name) for name in results})
+
+
 # ------------------------------------------------------------- customers
 
+def customer_master(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One current row per customer, from the customer feed and the newer daily drops."""
+    return P.upsert_customer_master(spark, f"{_store(spark, store_root)}/customer_master",
+                                    cleaned(spark, root, CUSTOMERS), read_drops(spark, root))
+
+
 def customers_by_place(spark: SparkSession, root: str) -> DataFrame:
     """Customer records per (state, country)."""
     return CU.customers_by_place(cleaned(spark, root, CUSTOMERS))
@@ -315,8 +347,29 @@ def investor_exposure_by_vintage(spark: SparkSession, root: str) -> DataFrame:
                                             cleaned(spark, root, LOANS))
 
 
+def investor_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per investor: amount staked and its part of the payments received."""
+    return PF.investor_returns(cleaned(spark, root, INVESTORS), cleaned(spark, root, PAYMENTS))
+
+
 # ----------------------------------------------------------------- loans
 
+def payment_delinquency_roll_rates(spark: SparkSession, root: str, last_month: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    """Movements of loans between payment states from month to month."""
+    return PF.roll_rates(read_table(spark, root, "loan_states"), last_month)
+
+
+def vintage_loss_curves(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Share of each issue year's loans charged off by each month after issue."""
+    return PF.vintage_losses(cleaned(spark, root, LOANS), read_table(spark, root, "loan_states"), as_of)
+
+
+def loan_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How many loans are missing from which feeds, or have different members in them."""
+    feeds = {"loans": LOANS, "accounts": ACCOUNTS, "payments": PAYMENTS, "credit_history": DEFAULTERS, "investors": INVESTORS}
+    return PF.feed_reconciliation({name: cleaned(spark, root, spec) for name, spec in feeds.items()})
+
+
 def payment_state_upsert(spark: SparkSession, root: str,
                          store_root: str | None = None) -> DataFrame:
     """Merge the cleaned payment feed into the payment-state table."""
@@ -381,30 +434,31 @@ def status_points_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- scorecard
 
-def payment_history_points(spark: SparkSession, root: str) -> DataFrame:
+def payment_history_points(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Payer rows (payment x customer of a member) with their payment points."""
     return SC.payment_history_points(cleaned(spark, root, CUSTOMERS),
-                                     cleaned(spark, root, PAYMENTS))
+                                     cleaned(spark, root, PAYMENTS), card)
 
 
-def off_par_payers(spark: SparkSession, root: str, par: int = 500) -> DataFrame:
+def off_par_payers(spark: SparkSession, root: str, par: int = 500,
+                   card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Payer rows whose last-payment or total-payment points differ from ``par``."""
-    return SC.off_par_payers(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS), par)
+    return SC.off_par_payers(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS), par, card)
 
 
-def default_history_points(spark: SparkSession, root: str) -> DataFrame:
+def default_history_points(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Credit-history rows with their payer rows and five default-history points."""
-    return SC.expand(_scorecard(spark, root).defaults)
+    return SC.expand(_scorecard(spark, root, card).defaults)
 
 
-def financial_health_points(spark: SparkSession, root: str) -> DataFrame:
+def financial_health_points(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Scorecard rows with all eleven rule points."""
-    return SC.expand(_scorecard(spark, root).financial)
+    return SC.expand(_scorecard(spark, root, card).financial)
 
 
-def score_components(spark: SparkSession, root: str) -> DataFrame:
+def score_components(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Scorecard rows with the three weighted components."""
-    return SC.expand(_scorecard(spark, root).components)
+    return SC.expand(_scorecard(spark, root, card).components)
 
 
 def scorecard_rows(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
@@ -428,15 +482,16 @@ def borrower_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT
     return CAT.read_catalog_table(spark, db, "customers_loan_score")
 
 
-def borrowers_in_grades(spark: SparkSession, root: str, grades=("B",)) -> DataFrame:
+def borrowers_in_grades(spark: SparkSession, root: str, grades=("B",),
+                        card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Scorecard rows whose final grade is one of ``grades``."""
-    return SC.with_grades(scorecard_rows(spark, root), grades)
+    return SC.with_grades(scorecard_rows(spark, root, card), grades)
 
 
-def loan_level_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def loan_level_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Score and grade of each loan from its own rows, joined by loan."""
     return SC.loan_level_scores(cleaned(spark, root, PAYMENTS), cleaned(spark, root, DEFAULTERS),
-                                cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
+                                cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), card)
 
 
 def scorecard_member_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -446,6 +501,11 @@ def scorecard_member_fanout(spark: SparkSession, root: str) -> DataFrame:
                             cleaned(spark, root, ACCOUNTS))
 
 
+def scorecard_member_skew(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Per credit-history member: scorecard rows, distinct ones, and the most frequent one's copies."""
+    return SC.member_skew(_scorecard(spark, root, card))
+
+
 def orphan_credit_history(spark: SparkSession, root: str) -> DataFrame:
     """Credit-history rows whose member has no payer, with the reason."""
     return SC.orphan_credit_history(cleaned(spark, root, CUSTOMERS),
@@ -453,29 +513,31 @@ def orphan_credit_history(spark: SparkSession, root: str) -> DataFrame:
                                     cleaned(spark, root, DEFAULTERS))
 
 
-def rule_null_counts(spark: SparkSession, root: str) -> DataFrame:
+def rule_null_counts(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Per scorecard rule: rows where it gave no points, and all rows."""
-    return SC.rule_null_counts(_scorecard(spark, root))
+    return SC.rule_null_counts(_scorecard(spark, root, card))
 
 
-def grade_mix_by_place(spark: SparkSession, root: str) -> DataFrame:
+def grade_mix_by_place(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Scorecard rows and mean score per (country, state, grade)."""
-    return SC.grade_mix_by_place(_scorecard(spark, root))
+    return SC.grade_mix_by_place(_scorecard(spark, root, card))
 
 
-def score_band_histogram(spark: SparkSession, root: str, width: int = 250) -> DataFrame:
+def score_band_histogram(spark: SparkSession, root: str, width: int = 250,
+                         card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Scorecard rows per score band of ``width`` points."""
-    return SC.score_band_histogram(_scorecard(spark, root), width)
+    return SC.score_band_histogram(_scorecard(spark, root, card), width)
 
 
-def approx_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_score_percentiles(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Percentiles of the non-NULL scorecard scores (exact nearest rank)."""
-    return SC.score_percentiles(_scorecard(spark, root))
+    return SC.score_percentiles(_scorecard(spark, root, card))
 
 
-def review_sample_by_grade(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def review_sample_by_grade(spark: SparkSession, root: str, k: int = 100,
+                           card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Up to k members per grade, chosen by SHA-256 of the member id."""
-    sc = _scorecard(spark, root)
+    sc = _scorecard(spark, root, card)
     s = sc.scores.select("member_id", "loan_final_grade")
     return SC.review_sample(s, k)
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 RAW_TABLES = ("borrowers", "borrower_drops", "loan_accounts", "loans", "loan_payments",
-              "credit_history", "loan_investors")
+              "credit_history", "loan_investors", "loan_states")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
