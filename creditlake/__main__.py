@@ -2,6 +2,7 @@
 
     python -m creditlake list
     python -m creditlake run borrower_scorecard /data/lending/raw --out /data/results/scores
+    python -m creditlake run clean_all_feeds /data/lending/raw --at "2027-01-05 02:00:00" --store-root /data/lending/clean
     python -m creditlake run customers_by_place /data/lending/raw --show 20
 
 Under spark-submit the cluster's master and settings apply; locally,
@@ -11,6 +12,7 @@ Under spark-submit the cluster's master and settings apply; locally,
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -33,14 +35,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding the raw tables")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--at", help="load time, e.g. '2027-01-05 02:00:00'")
+    run.add_argument("--store-root", help="folder of the cleaned stores and published tables")
+    run.add_argument("--run-date", type=dt.date.fromisoformat, help="day of the run, e.g. 2027-01-05")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
+    job = getattr(jobs, args.job)
+    given = {k: v for k in ("at", "store_root", "run_date") if (v := getattr(args, k)) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     from .session import build_session
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = job(spark, args.root, **given)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -139,9 +139,11 @@ def score_weight_fit(components: DataFrame, loans: DataFrame,
     """Refit the three component weights to separate defaulted from repaid loans.
 
     A logistic regression of "repaid" on the three per-loan components
-    (unweighted point sums) is fitted on the non-held-out labelled loans;
-    its coefficients, rescaled to sum to one, are the new weights. The
-    result compares the current and refitted weights and the held-out AUC
+    (unweighted point sums) is fitted on the non-held-out labelled loans.
+    Its coefficients are the new weights, rescaled to sum to one (their
+    absolute values, if the sum isn't positive); a negative weight says that a component's points
+    speak against repayment. ``components`` should leave out the points for
+    the loan's status, which is what the label is made of. The result compares the current and refitted weights and the held-out AUC
     of the score each set of weights gives.
     """
     current = {"payment_history_pts": float(card.payment_weight),
@@ -164,8 +166,8 @@ def score_weight_fit(components: DataFrame, loans: DataFrame,
     lr = LogisticRegression(featuresCol="features", labelCol="repaid", maxIter=100,
                             regParam=0.0)
     model = lr.fit(assembled.where(~F.col("held_out")))
-    coefs = [max(float(v), 0.0) for v in model.coefficients]
-    total = sum(coefs) or 1.0
+    coefs = [float(v) for v in model.coefficients]
+    total = sum(coefs) if sum(coefs) > 0 else sum(map(abs, coefs)) or 1.0
     fitted = {c: v / total for c, v in zip(current, coefs)}
     test = assembled.where(F.col("held_out"))
 

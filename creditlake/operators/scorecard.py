@@ -358,9 +358,12 @@ def _single_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
-                          accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+                          accounts: DataFrame, card: Scorecard = DEFAULT_CARD,
+                          financial: tuple[str, ...] = R.FINANCIAL_POINTS) -> DataFrame:
     """Score components of each loan of the credit history from its own rows, joined by loan.
 
+    ``financial`` names the points that make up the financial component.
+
     Every input is reduced to one row per loan by a map-side-combinable
     aggregation (newest payment; the single distinct row elsewhere), so all
     four inputs are hash-partitioned on the loan and the joins add no
@@ -407,7 +410,7 @@ def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: Dat
         *[F.when(usable, c).alias(name) for c, name in (
             (R.payment_history_pts(card), "payment_history_pts"),
             (R.defaulters_history_pts(card), "defaulters_history_pts"),
-            (R.financial_health_pts(card), "financial_health_pts"))])
+            (R.weighted(card.financial_weight, *financial), "financial_health_pts"))])
 
 
 def loan_level_scores(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,

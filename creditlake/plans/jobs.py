@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import ACCOUNTS, CUSTOMERS, DEFAULTERS, FEEDS, INVESTORS, LOANS, PAYMENTS, RAW_TABLES
-from ..functions.rules import DEFAULT_CARD, Scorecard
+from ..functions.rules import DEFAULT_CARD, FINANCIAL_POINTS, Scorecard
 from ..operators import cleaning as C
 from ..operators import customers as CU
 from ..operators import investors as INV
@@ -589,13 +589,16 @@ def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
                         cleaned(spark, root, DEFAULTERS))
 
 
-def score_weight_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Current and refitted component weights with their held-out AUC."""
+def score_weight_fit(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Current and refitted component weights with their held-out AUC.
+
+    The points for the loan's status take no part, as it decides the label.
+    """
     from ..operators.models import score_weight_fit as fit
-    comps = SC.loan_level_components(cleaned(spark, root, PAYMENTS),
-                                     cleaned(spark, root, DEFAULTERS),
-                                     cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS))
-    return fit(comps, cleaned(spark, root, LOANS))
+    comps = SC.loan_level_components(cleaned(spark, root, PAYMENTS), cleaned(spark, root, DEFAULTERS),
+                                     cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), card,
+                                     tuple(c for c in FINANCIAL_POINTS if c != "loan_status_pts"))
+    return fit(comps, cleaned(spark, root, LOANS), card)
 
 
 def borrower_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

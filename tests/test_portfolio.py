@@ -2,6 +2,11 @@
 
 from dataclasses import replace
 
+import pytest
+from pyspark.sql import functions as F
+
+from creditlake import __main__ as command_line
+from creditlake.functions import rules
 from creditlake.functions.rules import PointScale, Scorecard
 from creditlake.plans import jobs, pipeline
 
@@ -47,3 +52,25 @@ def test_grade_points_follow_the_scale():
     card = Scorecard(points=PointScale(0, 200, 500, 1000, 1300, 1600))
     assert card.grade_points()["E5"] == 120 and Scorecard().grade_points()["E5"] == 60
     assert replace(card, points=PointScale(very_bad=101)).grade_points()["E2"] * 10 == 808
+
+
+def test_refitted_weights_ignore_status_points(spark, data_dir, monkeypatch):
+    fit = lambda: [(r.component, round(r.fitted_weight, 6)) for r in jobs.score_weight_fit(spark, f"{data_dir}/sf0.001").collect()]
+    before = fit()
+    monkeypatch.setattr(rules, "loan_status_pts", lambda *_: F.lit(7))
+    assert fit() == before
+
+
+def test_command_line_passes_load_options(tmp_path, monkeypatch, spark):
+    seen = {}
+
+    def clean_all_feeds(spark, root, at=None, store_root=None):
+        seen.update(root=root, at=at, store_root=store_root)
+        return spark.range(1)
+
+    monkeypatch.setattr(jobs, "clean_all_feeds", clean_all_feeds)
+    monkeypatch.setattr(command_line, "job_names", lambda: ["clean_all_feeds", "customers_by_place"])
+    command_line.main(["run", "clean_all_feeds", "raw", "--at", AT, "--store-root", str(tmp_path)])
+    assert seen == {"root": "raw", "at": AT, "store_root": str(tmp_path)}
+    with pytest.raises(SystemExit):
+        command_line.main(["run", "customers_by_place", "raw", "--at", AT])
