@@ -31,3 +31,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 def ascii_lower(column):
     """Lower-case A-Z and nothing else."""
     return F.translate(column, UPPER, UPPER.lower())
+
+
+def text_key():
+    """Tells apart rows that share a doc_id, or have none, but differ in their text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("hash"))

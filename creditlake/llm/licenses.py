@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from . import license_texts as texts
+from .common import read_table, text_key
 
 #: Licence -> texts that grant it.
 KNOWN = {
@@ -23,15 +24,12 @@ KNOWN = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
-    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
+    "BSD-2-Clause": [texts.BSD_2_CLAUSE, "BSD 2-Clause License\n\n" + texts.BSD_2_CLAUSE, "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": [texts.BSD_3_CLAUSE, "BSD 3-Clause License\n\n" + texts.BSD_3_CLAUSE, "SPDX-License-Identifier: BSD-3-Clause"],
+    "ISC": [texts.ISC, "ISC License\n\n" + texts.ISC, "SPDX-License-Identifier: ISC"],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT",
+            texts.MIT, "MIT License\n\n" + texts.MIT, "The MIT License (MIT)\n\n" + texts.MIT],
+    "Zlib": [texts.ZLIB, "zlib License\n\n" + texts.ZLIB, "SPDX-License-Identifier: Zlib"],
     "reserved": ["All rights reserved."],
 }
 #: Spellings that mean the same -> the one to use.
@@ -39,8 +37,10 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "non commercial": "no
 
 
 def canonical(text: Column) -> Column:
-    """The words of a text without copyright lines, case, punctuation and variant spellings."""
-    text = F.lower(F.regexp_replace(text, r"(?im)^[\W_]*(copyright\b|©|\(c\)).*$", " "))
+    """The words of a text without copyright lines, list numbers, case, punctuation and variant spellings."""
+    # A line that goes on about copyright holders or notices is part of the licence.
+    text = F.regexp_replace(text, r"(?im)^[\W_]*(copyright\b(?!\s+(holders?|owners?|notices?)\b)|©|\(c\)).*$", " ")
+    text = F.lower(F.regexp_replace(text, r"(?m)^\W*[0-9]{1,2}[.)]\s", " "))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     text = reduce(lambda t, s: F.regexp_replace(t, rf"\b{s}{'' if s.endswith(')') else r'\b'}", SPELLINGS[s]), SPELLINGS, text)
     return F.trim(text)
@@ -50,11 +50,11 @@ def find_licenses(docs: DataFrame, known: dict[str, list[str]] | None = None) ->
     """One row per input row: doc_id, ``license`` of the whole text or NULL, and ``notices``.
 
     ``notices`` lists the licences that a line, a paragraph or the whole text grants, sorted.
-    Rows that share a doc_id share their result, NULL being an id too. NULL, empty and blank
+    Each row is judged by its own text, also where ids are NULL or repeat. NULL, empty and blank
     texts have none. A text that two licences claim counts as the first of them by name.
     """
     spark = docs.sparkSession
-    rows = [(name, text) for name, texts in (KNOWN if known is None else known).items() for text in texts]
+    rows = [(name, text) for name, own in (KNOWN if known is None else known).items() for text in own]
     table = spark.createDataFrame(rows, "license string, known string").select("license", F.xxhash64(canonical(F.col("known"))).alias("digest"), F.length(canonical(F.col("known"))).alias("size"))
     longest = max((len(text) for _, text in rows), default=0) * 2
     text = F.coalesce("text", F.lit(""))
@@ -62,12 +62,11 @@ def find_licenses(docs: DataFrame, known: dict[str, list[str]] | None = None) ->
     # A part much longer than any known text can only match by what is removed from it; the whole text is always tried.
     units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))), F.transform(
         F.filter(parts, lambda p: F.length(p) <= longest), lambda p: F.struct(F.lit(False).alias("whole"), p.alias("part"))))
-    found = docs.select("doc_id", F.inline(units)).select("doc_id", "whole", canonical(F.col("part")).alias("part")).where("part != ''")
-    found = found.select("doc_id", "whole", F.xxhash64("part").alias("digest"), F.length("part").alias("size")).join(table, ["digest", "size"])
-    by_doc = found.groupBy(F.col("doc_id").alias("_id")).agg(
+    found = docs.select(text_key().alias("_key"), F.inline(units)).select("_key", "whole", canonical(F.col("part")).alias("part")).where("part != ''")
+    found = found.select("_key", "whole", F.xxhash64("part").alias("digest"), F.length("part").alias("size")).join(table, ["digest", "size"])
+    by_doc = found.groupBy("_key").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("license"), F.array_sort(F.collect_set("license")).alias("notices"))
-    ids = docs.select("doc_id")
-    return ids.join(by_doc, ids["doc_id"].eqNullSafe(F.col("_id")), "left").select(
+    return docs.select("doc_id", text_key().alias("_key")).join(by_doc, "_key", "left").select(
         "doc_id", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
 
 

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read_table, saved
+from .common import read_table, saved, text_key
 
 #: Kind -> (pattern, group whose length counts, least length, what any match contains).
 #: The order breaks ties between spans with one start.
@@ -50,10 +50,12 @@ def candidates(docs: DataFrame) -> DataFrame:
             F.lit(order).alias("kind"), F.lit(least).alias("least"),
             F.transform(F.split(text, pattern), F.length).alias("gap"),
             lengths(0).alias("length"), lengths(group).alias("value"))))
-    rows = docs.select("doc_id", F.explode(F.filter(F.array(*found), lambda x: F.size(x["length"]) > 0)).alias("x"))
-    rows = rows.select("doc_id", "x.kind", "x.least", F.posexplode(
+    # Repeated rows are measured one by one, and their equal spans merged at the end.
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                       F.explode(F.filter(F.array(*found), lambda x: F.size(x["length"]) > 0)).alias("x"))
+    rows = rows.select("doc_id", "row", "x.kind", "x.least", F.posexplode(
         F.arrays_zip("x.gap", "x.length", "x.value")).alias("at", "m"))
-    before = Window.partitionBy("doc_id", "kind").orderBy("at")
+    before = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("m.gap") + F.coalesce("m.length", F.lit(0))).over(before)
     return (rows.withColumn("end", end.cast("long")).where(F.col("m.value") >= F.col("least"))
             .select("doc_id", "kind", (F.col("end") - F.col("m.length")).alias("start"), "end")
@@ -83,10 +85,11 @@ def linked_spans(found: DataFrame, scope: int) -> DataFrame:
 def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     """All reported spans: doc_id, kind (its place in ``KINDS``), start, end.
 
-    Rows that share a doc_id count as one document, NULL being an id too. NULL and
-    empty texts hold no span. A text may hold any number of spans.
+    Here doc_id is the row's ``text_key``, so that texts that share an id, or have none,
+    keep their own spans. NULL and empty texts hold no span. A text may hold any number
+    of spans.
     """
-    found = saved(candidates(docs.select("doc_id", "text")), "secret-candidates")
+    found = saved(candidates(docs.select(text_key().alias("doc_id"), "text")), "secret-candidates")
     return found.where(F.col("kind") < len(STRONG)).unionByName(linked_spans(found, scope))
 
 
@@ -102,8 +105,8 @@ def scan_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     """
     by_doc = secret_spans(docs, scope).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("all"))
-    ids = docs.select("doc_id")
-    df = ids.join(by_doc.withColumnRenamed("doc_id", "_id"), ids["doc_id"].eqNullSafe(F.col("_id")), "left")
+    ids = docs.select("doc_id", text_key().alias("_key"))
+    df = ids.join(by_doc.withColumnRenamed("doc_id", "_key"), "_key", "left")
     df = df.withColumn("all", F.coalesce("all", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")))
     strong = F.filter("all", lambda s: s["kind"] < len(STRONG))
     count = lambda k: F.size(F.filter("all", lambda s: s["kind"] == k)).cast("long")
@@ -117,7 +120,7 @@ def redact_secrets(docs: DataFrame, scope: int = 400, mask: str = "[secret]") ->
     spans = secret_spans(docs, scope).withColumn("cut", F.coalesce(F.max("end").over(before), F.lit(0)))
     cuts = spans.where("end > cut").groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_list(F.struct("start", "cut", "end"))).alias("_cuts"))
-    df = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    df = docs.join(cuts, text_key() == F.col("_id"), "left")
     text = F.col("text")
     part = lambda a, b: F.substr(text, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
     kept = F.transform("_cuts", lambda c: F.concat(part(c["cut"], c["start"]), F.when(c["start"] >= c["cut"], mask).otherwise("")))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditlake.llm import (language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules,
+from creditlake.llm import (language_model, license_texts, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules,
                             secrets, url_filter, vector_groups)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, component string"
@@ -113,6 +114,14 @@ def test_redaction_leaves_no_credential(spark):
     assert sorted(r.text or "" for r in secrets.redact_secrets(df).collect()) == ["", "plain", "é a [secret] b [secret] c"]
 
 
+def test_secrets_of_rows_that_repeat_or_lack_ids(spark):
+    texts = [f"a {KEY} b {KEY}", f"a {KEY} b {KEY}", "no secret in here, and as long as others", f"{KEY}"]
+    for ids in ([7, 7, 7, 7], [None] * 4):
+        df = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        assert sorted(r.n_access for r in secrets.scan_secrets(df).collect()) == [0, 1, 2, 2]
+        assert sorted(r.text for r in secrets.redact_secrets(df).collect()) == ["[secret]", "a [secret] b [secret]", "a [secret] b [secret]", texts[2]]
+
+
 def test_addresses_take_the_longest_rule(spark):
     urls = {"http://A.example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "https://b.net/x?y#z": ("b.net", "/x", "net/", "block"),
             "http://notnet/": ("notnet", "/", None, None), None: ("", "", None, None), "no address": ("", "", None, None), "x://example.com/de/": ("example.com", "/de/", "example.com/de/", "block")}
@@ -148,12 +157,20 @@ def test_vectors_match_all_pairs(spark):
 
 
 def test_licences_are_found_in_any_typography(spark):
-    rows = [(1, "Copyright 2020 A. Person\n" + licenses.KNOWN["ISC"][0].upper().replace(" ", "  ")), (2, "words\nreleased under the mit licence!\nmore"),
+    rows = [(1, "Copyright 2020 A. Person\n" + license_texts.ISC.upper().replace(" ", "  ")), (2, "words\nreleased under the mit licence!\nmore"),
             (3, "under the MIT"), (4, None), (5, "")]
     got = {r.doc_id: (r.license, r.notices) for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ("ISC", ["ISC"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_licences_are_found_however_they_are_wrapped(spark):
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+    known = {"MIT": license_texts.MIT, "BSD-2-Clause": license_texts.BSD_2_CLAUSE, "BSD-3-Clause": license_texts.BSD_3_CLAUSE, "Zlib": license_texts.ZLIB}
+    rows = [(None, f"Copyright (c) 2019 A. Person\n\n{wrap(text, width)}") for text in known.values() for width in (40, 60, 72, 79)]
+    got = licenses.find_licenses(spark.createDataFrame([*rows, (None, "other words")], "doc_id long, text string")).collect()
+    assert Counter(r.license for r in got) == {**dict.fromkeys(known, 4), None: 1}
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(k, prose(k, 50), "en" if k % 3 else "de", "big" if k % 4 else "small") for k in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
