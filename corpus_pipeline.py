@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.common import read_table, saved
+from creditlake.llm.common import read_table, saved, text_key
 from creditlake.llm.mixing import mix_documents
 from creditlake.llm.ngram_join import group_similar
 from creditlake.llm.packing import pack_documents
@@ -18,21 +18,27 @@ from creditlake.llm.quality_classifier import classify_quality
 from creditlake.llm.secrets import redact_secrets
 
 
-def _with_ids(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``judged``; NULL is an id too."""
-    ids = judged.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ids that differ where texts do, for ids that are NULL or repeat."""
+    return docs.withColumn("doc_id", text_key())
+
+
+def _chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents whose key is a doc_id of ``judged``."""
+    return docs.join(judged.select(F.col("doc_id").alias("_key")), text_key() == F.col("_key"), "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return _with_ids(docs, classify_quality(docs, read_table(spark, root, "labels")).where("kept"))
+    labels = docs.select("doc_id", text_key().alias("_key")).join(read_table(spark, root, "labels").select("doc_id", "quality"), "doc_id")
+    labels = labels.select(F.col("_key").alias("doc_id"), "quality")
+    return _chosen(docs, classify_quality(_keyed(docs), labels).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    groups = group_similar(docs, words=5, percent=80)
-    return _with_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    groups = group_similar(_keyed(docs), words=5, percent=80)
+    return _chosen(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """A sample with balanced sources, languages and topics."""
-    return _with_ids(docs, mix_documents(docs).where("kept"))
+    return _chosen(docs, mix_documents(_keyed(docs)).where("kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
