@@ -72,24 +72,22 @@ def single_row_per_loan(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def distinct_pair_measures(df: DataFrame, keys: list[str], entity: str,
                            sums: dict[str, str] | None = None,
-                           means: dict[str, str] | None = None) -> DataFrame:
+                           means: dict[str, str] | None = None,
+                           counts: dict[str, Column] | None = None) -> DataFrame:
     """Per group: distinct entities, and sums / means over distinct (entity, value) pairs.
 
-    Each measure de-duplicates its own (group, entity, value) pairs; the
-    pair sets are unioned with a tag and reduced in one aggregation, so no
-    join on possibly-NULL group keys is needed.
+    ``counts`` adds the distinct entities with a row that meets a condition.
+    Every row emits one value per measure, so the input is read once, and one
+    ``distinct`` serves all measures.
     """
     sums, means = sums or {}, means or {}
-    parts = [df.select(*keys, F.col(entity).alias("_e"), F.lit("e").alias("_k"),
-                       F.lit(None).cast("double").alias("_v")).distinct()]
-    for name, col in {**sums, **means}.items():
-        parts.append(df.where(F.col(col).isNotNull())
-                     .select(*keys, F.col(entity).alias("_e"), F.lit(name).alias("_k"),
-                             F.col(col).cast("double").alias("_v")).distinct())
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    aggs = [F.count_distinct(F.when(F.col("_k") == "e", F.col("_e"))).alias(entity + "s")]
+    counted = {entity + "s": F.lit(True), **(counts or {})}
+    values = {**{n: F.when(c, 0.0) for n, c in counted.items()},
+              **{n: F.col(c).cast("double") for n, c in {**sums, **means}.items()}}
+    pairs = F.array(*[F.struct(F.lit(n).alias("_k"), v.alias("_v")) for n, v in values.items()])
+    u = (df.select(*keys, F.col(entity).alias("_e"), F.inline(pairs))
+         .where(F.col("_v").isNotNull()).distinct())
+    aggs = [F.count(F.when(F.col("_k") == n, F.col("_e"))).alias(n) for n in counted]
     aggs += [F.sum(F.when(F.col("_k") == n, F.col("_v"))).alias(n) for n in sums]
     aggs += [F.avg(F.when(F.col("_k") == n, F.col("_v"))).alias(n) for n in means]
     return u.groupBy(*keys).agg(*aggs)
@@ -115,18 +113,10 @@ def issue_vintage_summary(loans: DataFrame) -> DataFrame:
     # Distinct counts and distinct (loan, amount) pairs need no row de-duplication.
     ld = (loans.where(F.col("loan_id").isNotNull())
           .withColumn("issue_month", F.trunc("issue_date", "month")))
-    s = normalized_status("loan_status")
-    tagged = ld.select(
-        "issue_month", "loan_id", "funded_amount",
-        F.when(s.isin(*BAD_STATUSES), F.col("loan_id")).alias("bad_loan"),
-        F.when(F.col("loan_status").isNotNull(), F.col("loan_id")).alias("status_loan"))
-    m = distinct_pair_measures(tagged, ["issue_month"], "loan_id",
-                               sums={"funded_total": "funded_amount"})
-    flags = tagged.groupBy("issue_month").agg(
-        F.count_distinct("bad_loan").alias("bad"), F.count_distinct("status_loan").alias("known"))
-    j = m.join(flags, m["issue_month"].eqNullSafe(flags["issue_month"]))
+    m = distinct_pair_measures(ld, ["issue_month"], "loan_id", sums={"funded_total": "funded_amount"}, counts={
+        "bad": normalized_status("loan_status").isin(*BAD_STATUSES), "known": F.col("loan_status").isNotNull()})
     share = F.when(F.col("known") > 0, F.col("bad").cast("double") / F.col("known"))
-    return j.select(m["issue_month"], F.col("loan_ids").alias("loans"), "funded_total",
+    return m.select("issue_month", F.col("loan_ids").alias("loans"), "funded_total",
                     share.alias("bad_share"))
 
 

@@ -134,7 +134,7 @@ def key_collisions(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 
 def members_with_several_loans(loans: DataFrame) -> DataFrame:
     """Members holding two or more distinct loans, with their funded total."""
-    ld = loans.distinct().where(F.col("loan_id").isNotNull() & F.col("member_id").isNotNull())
+    ld = loans.where(F.col("loan_id").isNotNull() & F.col("member_id").isNotNull())
     from .loans import distinct_pair_measures
     m = distinct_pair_measures(ld, ["member_id"], "loan_id",
                                sums={"funded_total": "funded_amount"})

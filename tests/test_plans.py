@@ -63,3 +63,9 @@ def test_review_sample_limits_before_the_shuffle(spark, data_dir):
 def test_top_k_is_a_per_partition_top_k(spark, data_dir):
     text = plan(jobs.top_investors_by_funding(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in text
+
+
+def test_loan_reports_read_each_table_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job, tables in ((jobs.loan_book_by_grade, 2), (jobs.issue_vintage_summary, 1), (jobs.members_with_several_loans, 1)):
+        assert plan(job(spark, root), "simple").count("FileScan parquet") == tables
