@@ -57,6 +57,9 @@ def newest_payment_state(payments: DataFrame) -> DataFrame:
 def single_row_per_loan(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per loan: ``cols`` of its row, and whether the loan has exactly one distinct row.
 
+    ``common`` is the value of the first of ``cols`` if all rows of the loan agree on it,
+    though they may differ elsewhere.
+
     The min and max of the whole-row struct (every column of ``df``) agree
     exactly when all rows of the loan are identical, so repeated copies need
     no separate de-duplication; both reductions combine on the map side.
@@ -66,7 +69,9 @@ def single_row_per_loan(df: DataFrame, cols: list[str]) -> DataFrame:
     row = F.struct(*[F.col(c) for c in ordered])
     g = df.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"))
+    low, high = F.col(f"lo.{cols[0]}"), F.col(f"hi.{cols[0]}")
     return g.select("loan_id", F.col("lo").eqNullSafe(F.col("hi")).alias("single"),
+                    F.when(low == high, low).alias("common"),
                     *[F.col(f"lo.{c}").alias(c) for c in cols])
 
 

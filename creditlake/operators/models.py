@@ -61,7 +61,7 @@ def loan_features(loans: DataFrame, accounts: DataFrame, credit: DataFrame) -> D
     """One feature row per loan with a single distinct loans row; status kept for labels."""
     loan_cols = ["member_id", "loan_amount", "funded_amount", "term", "interest", "installment",
                  "issue_date", "loan_status", "purpose", "disbursement_method"]
-    ld = single_row_per_loan(loans, loan_cols).where("single").drop("single")
+    ld = single_row_per_loan(loans, loan_cols).where("single").drop("single", "common")
     acct_cols = ["grade", "sub_grade", "employee_experience", "home_ownership", "annual_income",
                  "verification_status", "total_high_credit_limit", "application_type",
                  "annual_income_joint"]

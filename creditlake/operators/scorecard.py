@@ -353,7 +353,7 @@ def _single_rows(df: DataFrame, name: str) -> DataFrame:
     from .loans import single_row_per_loan
     cols = [c for c in df.columns if c != "loan_id"]
     s = single_row_per_loan(df, cols)
-    return s.select("loan_id", F.col("single").alias(f"{name}_single"),
+    return s.select("loan_id", F.col("single").alias(f"{name}_single"), F.col("common").alias(f"{name}_common"),
                     *[F.col(c).alias(f"{name}_{c}") for c in cols])
 
 
@@ -372,11 +372,7 @@ def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: Dat
     """
     from .loans import newest_payment_state
     credit = defaulters.where(F.col("loan_id").isNotNull())
-    members = credit.groupBy("loan_id").agg(
-        F.min("member_id").alias("lo"), F.max("member_id").alias("hi"),
-        F.count("member_id").alias("known"), F.count(F.lit(1)).alias("all"))
-    member = F.when((F.col("lo") == F.col("hi")) & (F.col("known") == F.col("all")), F.col("lo"))
-    c = _single_rows(credit, "c")
+    c = _single_rows(credit.select("member_id", *[n for n in credit.columns if n != "member_id"]), "c")
     p = newest_payment_state(payments).select(
         "loan_id", F.lit(True).alias("p_present"),
         R.last_payment_pts("last_payment_amount", "installment", card).alias("last_payment_pts"),
@@ -384,8 +380,7 @@ def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: Dat
         .alias("total_payment_pts"))
     ln = _single_rows(loans.where(F.col("loan_id").isNotNull()), "l")
     ac = _single_rows(accounts.where(F.col("loan_id").isNotNull()), "a")
-    j = (members.select("loan_id", member.alias("member_id"))
-         .join(c, "loan_id").join(p, "loan_id", "left")
+    j = (c.withColumnRenamed("c_common", "member_id").join(p, "loan_id", "left")
          .join(ln, "loan_id", "left").join(ac, "loan_id", "left"))
     pts = {
         "last_payment_pts": F.col("last_payment_pts"),

@@ -67,5 +67,6 @@ def test_top_k_is_a_per_partition_top_k(spark, data_dir):
 
 def test_loan_reports_read_each_table_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for job, tables in ((jobs.loan_book_by_grade, 2), (jobs.issue_vintage_summary, 1), (jobs.members_with_several_loans, 1)):
+    for job, tables in ((jobs.loan_book_by_grade, 2), (jobs.issue_vintage_summary, 1), (jobs.members_with_several_loans, 1),
+                        (jobs.loan_level_scorecard, 4)):
         assert plan(job(spark, root), "simple").count("FileScan parquet") == tables
