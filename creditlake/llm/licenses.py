@@ -39,8 +39,8 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "non commercial": "no
 def canonical(text: Column) -> Column:
     """The words of a text without copyright lines, list numbers, case, punctuation and variant spellings."""
     # A line that goes on about copyright holders or notices is part of the licence.
-    text = F.regexp_replace(text, r"(?im)^[\W_]*(copyright\b(?!\s+(holders?|owners?|notices?)\b)|©|\(c\)).*$", " ")
-    text = F.lower(F.regexp_replace(text, r"(?m)^\W*[0-9]{1,2}[.)]\s", " "))
+    text = F.regexp_replace(text, r"(?im)^[^A-Za-z0-9\n]*(copyright\b(?!\s+(holders?|owners?|notices?)\b)|©|\(c\)).*$", " ")
+    text = F.lower(F.regexp_replace(text, r"(?m)^[^\w\n]*[0-9]{1,2}[.)]\s", " "))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     text = reduce(lambda t, s: F.regexp_replace(t, rf"\b{s}{'' if s.endswith(')') else r'\b'}", SPELLINGS[s]), SPELLINGS, text)
     return F.trim(text)
