@@ -3,7 +3,8 @@
 Iterative proportional fitting (raking): documents are summed into cells of source,
 language and topic, and the cells' sampling probabilities are scaled to each list of
 targets in turn until all three hold. A document is then kept with the probability of
-its cell. Only the table of cells takes part in the fitting.
+its cell. Only the table of cells takes part in the fitting, in memory: it has a row for each
+source, language and topic that occur together, however many documents there are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,26 +69,53 @@ def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
     return shares.join(F.broadcast(shares.agg(F.sum("target").alias("all")))).select(column, (F.col("target") / F.col("all")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: int) -> DataFrame:
+def reachable(target: np.ndarray, tokens: np.ndarray, budget: float) -> np.ndarray:
+    """Tokens to sample of each group: in proportion to the targets, but no more than the group has."""
+    whole = np.zeros(len(target), bool)
+    while True:
+        rest, shares = budget - tokens[whole].sum(), target[~whole].sum()
+        goal = np.where(whole, tokens, target * (max(rest, 0.0) / shares if shares > 0 else 0.0))
+        if not (goal > tokens).any():
+            return goal
+        whole |= goal > tokens
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float) -> DataFrame:
     """Add ``probability`` to each cell so that the expected tokens meet the targets.
 
-    ``keep`` is the share of all tokens to sample. A probability that would exceed 1
-    stays at 1, and the next sweeps make up for it where they can.
+    ``keep`` is the share of all tokens to sample. A group that has too few tokens for its
+    target is taken whole, and the others of its kind make up for it in proportion. The sweeps
+    end when every group's share is within ``tolerance`` of what it should be or, where the
+    lists contradict each other, when the largest error has not fallen by a thousandth in 100
+    sweeps.
     """
-    total = F.broadcast(cells.agg((F.sum("tokens") * keep).alias("budget")))
-    cells = cells.withColumn("probability", F.lit(keep))
-    for _ in range(sweeps):
-        for column, target in targets.items():
-            now = cells.groupBy(column).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
-            factor = now.join(target, column).join(total).select(
-                column, F.when(F.col("now") > 0, F.col("target") * F.col("budget") / F.col("now")).otherwise(1.0).alias("factor"))
-            cells = saved(cells.join(factor, column).withColumn(
-                "probability", F.least(F.col("probability") * F.col("factor"), F.lit(1.0))).select(*CELL, "tokens", "probability"), "raked")
-    return cells
+    table = cells.toPandas()
+    budget = table["tokens"].sum() * keep
+    goals = {column: target.toPandas().set_index(column)["target"].astype(float) for column, target in targets.items()}
+    for column, goal in goals.items():
+        table = table[table[column].isin(goal.index)]
+    tokens, sides = table["tokens"].to_numpy(float), []
+    for column, goal in goals.items():
+        group, names = pd.factorize(table[column])
+        sides.append((group, goal.reindex(names).to_numpy(), np.bincount(group, tokens, len(names))))
+    budget = min([budget, *(has[target > 0].sum() for _, target, has in sides)])
+    sides = [(group, reachable(target, has, budget)) for group, target, has in sides]
+    chance = np.full(len(table), float(keep))
+    best, since = np.inf, 0
+    while budget > 0 and since < 100:
+        for group, goal in sides:
+            now = np.bincount(group, tokens * chance, len(goal))
+            chance = np.minimum(chance * np.divide(goal, now, out=np.ones(len(goal)), where=now > 0)[group], 1.0)
+        error = max(np.abs(np.bincount(group, tokens * chance, len(goal)) - goal).max() for group, goal in sides) / budget
+        if error <= tolerance:
+            break
+        best, since = (error, 0) if error < best * 0.999 else (best, since + 1)
+    rows = pa.Table.from_pandas(table.assign(probability=chance), preserve_index=False)
+    return cells.sparkSession.createDataFrame(rows, schema=f"{', '.join(f'{c} string' for c in CELL)}, tokens long, probability double")
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = 0.7,
-                  power: float = 0.8, topics: int = 24, sweeps: int = 4, seed: int = 0) -> DataFrame:
+                  power: float = 0.8, topics: int = 24, tolerance: float = 1e-5, seed: int = 0) -> DataFrame:
     """One row per document: its cell, tokens, sampling probability and whether it is ``kept``.
 
     ``targets`` gives a frame (value, target share) for source, lang and topic; a missing
@@ -96,8 +126,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     placed = saved(with_topics(docs, key_words(docs, topics)), "topics")
     cells = saved(placed.groupBy(*CELL).agg(F.sum("tokens").alias("tokens")), "cells")
     goals = {c: targets[c] if c in (targets or {}) else tempered_targets(cells, c, power) for c in CELL}
-    goals = {c: saved(t, "targets") for c, t in goals.items()}
-    raked = rake(cells, goals, keep, sweeps).drop("tokens")
+    raked = rake(cells, goals, keep, tolerance).drop("tokens")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)
     return placed.join(raked, list(CELL)).select(
         "doc_id", *CELL, "tokens", "probability", (draw < F.col("probability")).alias("kept"))

@@ -180,6 +180,24 @@ def test_mixing_meets_its_targets(spark):
     assert abs(len(kept) / 4000 - 0.5) < 0.05
 
 
+def test_mixing_goes_on_until_all_targets_hold(spark):
+    tokens = {("a", "x"): 9000, ("a", "y"): 10, ("b", "x"): 50, ("b", "y"): 3000, ("c", "x"): 700, ("c", "y"): 800}
+    cells = spark.createDataFrame([(s, g, "", n) for (s, g), n in tokens.items()], "source string, lang string, topic string, tokens long")
+    targets = {c: mixing.tempered_targets(cells, c, 0.5).cache() for c in mixing.CELL}
+    got = mixing.rake(cells, targets, keep=0.4, tolerance=1e-6).collect()
+    for column, target in targets.items():
+        for value, share in target.collect():
+            assert sum(r.tokens * r.probability for r in got if r[column] == value) / (0.4 * sum(tokens.values())) == pytest.approx(share, abs=1e-5)
+
+
+def test_groups_too_small_for_their_target_are_taken_whole(spark):
+    assert mixing.reachable(np.array([0.5, 0.3, 0.2]), np.array([10.0, 100.0, 100.0]), 60.0) == pytest.approx([10, 30, 20])
+    cells = spark.createDataFrame([("a", g, "", n) for g, n in (("x", 10), ("y", 500), ("z", 490))], "source string, lang string, topic string, tokens long")
+    targets = {c: mixing.tempered_targets(cells, c, 0.0) for c in mixing.CELL}
+    got = {r.lang: r.tokens * r.probability for r in mixing.rake(cells, targets, keep=0.5, tolerance=1e-6).collect()}
+    assert got == pytest.approx({"x": 10, "y": 245, "z": 245}, rel=1e-4)
+
+
 def test_mixing_and_classifier_take_odd_rows(spark, docs, texts):
     labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(1, None), (2, 1)], "doc_id long, quality int")
     assert mixing.mix_documents(docs).count() == len(texts) + 1
