@@ -1,4 +1,6 @@
-"""Full texts of common licences, without their copyright lines."""
+"""Full texts of common licences and the headers that they prescribe for source files."""
+
+from importlib.resources import files
 
 _BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -66,3 +68,52 @@ required.
 
 3. This notice may not be removed or altered from any source distribution.
 """
+
+#: Licence -> its whole text, for those that are kept as files.
+WHOLE = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files(__package__) / "texts").iterdir() if f.name.endswith(".txt")}
+
+_APACHE = WHOLE["Apache-2.0"][WHOLE["Apache-2.0"].rindex("Licensed under the Apache License"):]
+_MPL_2, _MPL_1 = WHOLE["MPL-2.0"], WHOLE["MPL-1.1"]
+_GNU = """This {noun} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public
+License {version}.
+"""
+_GNU_REST = """
+This {noun} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.
+
+You should have received a copy of the GNU {kind}General Public License along with this {noun}"""
+_GNU_ENDS = ["; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+             ". If not, see <https://www.gnu.org/licenses/>."]
+_GNU_KINDS = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"),
+              "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+
+
+def _gnu_headers(kind: str, version: str) -> list[str]:
+    """The paragraph that names the licence, alone and with the two that follow it."""
+    by = "as published by the Free Software Foundation"
+    later = "" if version == "1" else " of the License"
+    grants = [f"{by}; either version {version}{later}, or (at your option) any later version", f"{by}; version {version}{later}",
+              f"version {version} {by}"]
+    out = []
+    for noun in ("program", "library", "software", "file"):
+        for grant in grants:
+            first = _GNU.format(noun=noun, kind=kind, version=grant)
+            out += [first, *(first + _GNU_REST.format(noun=noun, kind=kind) + end for end in _GNU_ENDS)]
+    return out
+
+
+#: Licence -> headers for source files.
+HEADERS = {
+    # The address and what follows it are often set apart, or left out.
+    "Apache-2.0": [_APACHE, *(_APACHE[:_APACHE.index(end)] for end in ("Unless required", "http", "You may obtain"))],
+    "MPL-2.0": [_MPL_2[_MPL_2.index("This Source Code Form is subject"):_MPL_2.index("If it is not possible or desirable")]],
+    "MPL-1.1": [_MPL_1[_MPL_1.rindex("The contents of this file"):_MPL_1.rindex("Software distributed")]],
+    **{name: _gnu_headers(*of) for name, of in _GNU_KINDS.items()},
+}
+
+
+def whole_texts(name: str) -> list[str]:
+    """The text of a licence, as it is and without the advice on its use that follows the terms."""
+    text = WHOLE[name]
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms, terms + end] if end else [text]

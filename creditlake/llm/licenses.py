@@ -3,13 +3,12 @@
 A text is brought to a canonical form: lower case, no copyright lines, no punctuation,
 one spelling for words that have several. Its digest is then looked up among those of
 known texts. The whole document is looked up, and so is each of its lines and paragraphs,
-since most licences are named in a notice of one line. Only digests take part in the join.
+since most licences are named in a notice of one line or in the header of a source file.
+Only digests take part in the join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +31,39 @@ KNOWN = {
     "Zlib": [texts.ZLIB, "zlib License\n\n" + texts.ZLIB, "SPDX-License-Identifier: Zlib"],
     "reserved": ["All rights reserved."],
 }
-#: Spellings that mean the same -> the one to use.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "non commercial": "noncommercial", "v(?=[0-9])": "version ", "and or": "or"}
+for _name in {**texts.WHOLE, **texts.HEADERS}:
+    _id = f"SPDX-License-Identifier: {_name}"
+    _own = [_id, _id + "-only", _id + "-or-later"] if "GPL" in _name or "GFDL" in _name else [_id]
+    KNOWN[_name] = list(dict.fromkeys([*KNOWN.get(_name, []), *_own, *texts.HEADERS.get(_name, []), *(texts.whole_texts(_name) if _name in texts.WHOLE else [])]))
+#: Spellings that mean the same -> the one to use. A space also stands for a line's end.
+SPELLINGS = {"licence": "license", "licenced": "licensed", "non commercial": "noncommercial", "v(?=[0-9])": "version ", "and or": "or", "http": "https",
+             "(51 franklin st(reet)?( (suite 500|fifth floor|5th floor))?|59 temple place( suite 330)?|675 mass ave) (boston|cambridge) ma [0-9]{5}( [0-9]{4})?( usa)?": ""}
+#: Words after "copyright" or "(c)" that belong to the terms of a licence and don't name a holder.
+_TERMS = r"(holders?|owners?|ownership|notices?|licen[sc]es?|laws?|lines?|disclaimers?|contributor|representations|patent|and|or|if|in|is|on|to|those|you|the\s+(licen[sc]es|software))\b"
+#: A holder's line goes on with a year, a sign, a placeholder or a name.
+_HOLDER = rf"(?!{_TERMS})(\(c\)|[0-9©<\[{{]|(?-i:\p{{Lu}}))"
+_MARK = "\x01"
+
+
+def _plain(text: Column) -> Column:
+    """The words of each line in one spelling; lines of a copyright holder or without words become a mark."""
+    text = F.regexp_replace(text, _MARK, " ")
+    text = F.regexp_replace(text, rf"(?im)^[^A-Za-z0-9©\n]*+(copyright\b[^\S\n]*:?[^\S\n]*{_HOLDER}|©|(?<=\()c\)[^\S\n]*(copyright\b|{_HOLDER})).*$", _MARK)
+    text = F.regexp_replace(text, r"(?m)^(?![^\S\n]*+$)[^\p{L}\p{N}\n]++$", _MARK)
+    text = F.lower(F.regexp_replace(text, r"(?i)(?<![\w.]|version\s)[0-9]{1,2}[.)](?=\s|$)", " "))
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_MARK}]+", " ")
+    for spelling, one in SPELLINGS.items():
+        text = F.regexp_replace(text, rf"\b{spelling.replace(' ', '[ \n]+')}{'' if spelling.endswith('])') else r'\b'}", one)
+    return text
+
+
+def _joined(plain: Column) -> Column:
+    return F.trim(F.regexp_replace(plain, rf"[ \n{_MARK}]+", " "))
 
 
 def canonical(text: Column) -> Column:
     """The words of a text without copyright lines, list numbers, case, punctuation and variant spellings."""
-    # A line that goes on about copyright holders or notices is part of the licence.
-    text = F.regexp_replace(text, r"(?im)^[^A-Za-z0-9\n]*(copyright\b(?!\s+(holders?|owners?|notices?)\b)|©|\(c\)).*$", " ")
-    text = F.lower(F.regexp_replace(text, r"(?m)^[^\w\n]*[0-9]{1,2}[.)]\s", " "))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
-    text = reduce(lambda t, s: F.regexp_replace(t, rf"\b{s}{'' if s.endswith(')') else r'\b'}", SPELLINGS[s]), SPELLINGS, text)
-    return F.trim(text)
+    return _joined(_plain(text))
 
 
 def find_licenses(docs: DataFrame, known: dict[str, list[str]] | None = None) -> DataFrame:
@@ -55,15 +75,15 @@ def find_licenses(docs: DataFrame, known: dict[str, list[str]] | None = None) ->
     """
     spark = docs.sparkSession
     rows = [(name, text) for name, own in (KNOWN if known is None else known).items() for text in own]
-    table = spark.createDataFrame(rows, "license string, known string").select("license", F.xxhash64(canonical(F.col("known"))).alias("digest"), F.length(canonical(F.col("known"))).alias("size"))
-    longest = max((len(text) for _, text in rows), default=0) * 2
-    text = F.coalesce("text", F.lit(""))
-    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n")))
-    # A part much longer than any known text can only match by what is removed from it; the whole text is always tried.
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))), F.transform(
-        F.filter(parts, lambda p: F.length(p) <= longest), lambda p: F.struct(F.lit(False).alias("whole"), p.alias("part"))))
-    found = docs.select(text_key().alias("_key"), F.inline(units)).select("_key", "whole", canonical(F.col("part")).alias("part")).where("part != ''")
-    found = found.select("_key", "whole", F.xxhash64("part").alias("digest"), F.length("part").alias("size")).join(table, ["digest", "size"])
+    table = spark.createDataFrame(rows, "license string, known string").select("license", canonical(F.col("known")).alias("known"))
+    table = F.broadcast(table.select("license", F.xxhash64("known").alias("digest"), F.length("known").alias("size")).distinct())
+    plain = docs.select(text_key().alias("_key"), _plain(F.coalesce("text", F.lit(""))).alias("plain"))
+    # Blank lines end a paragraph; in a comment, so do lines without words.
+    parts = F.array_distinct(F.concat(F.split("plain", "\n"), F.split("plain", r"\n *\n"), F.split("plain", rf"\n[ {_MARK}]*(?=\n)")))
+    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("plain").alias("part"))),
+                     F.transform(parts, lambda p: F.struct(F.lit(False).alias("whole"), p.alias("part"))))
+    found = plain.select("_key", F.inline(units)).select("_key", "whole", _joined(F.col("part")).alias("part"))
+    found = found.select("_key", "whole", F.xxhash64("part").alias("digest"), F.length("part").alias("size")).where("size > 0").join(table, ["digest", "size"])
     by_doc = found.groupBy("_key").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("license"), F.array_sort(F.collect_set("license")).alias("notices"))
     return docs.select("doc_id", text_key().alias("_key")).join(by_doc, "_key", "left").select(

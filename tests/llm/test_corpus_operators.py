@@ -171,6 +171,26 @@ def test_whole_licences_are_found_however_they_are_wrapped(spark):
     assert Counter(r.license for r in got) == {**dict.fromkeys(known, 4), None: 1}
 
 
+def test_long_licences_and_file_headers_are_found(spark):
+    def refilled(text, width):
+        return "\n\n".join(p if "Copyright (" in p else textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+
+    whole = [(f"{name} {width}", refilled(text, width)) for name, text in license_texts.WHOLE.items() for width in (60, 71, 90)]
+    rows = whole + [(f"{name} header", "/*\n * A tool.\n * Copyright 2019 A. Person\n *\n * " + text.strip().replace("\n", "\n * ") + "\n */\nint x;")
+                    for name, own in license_texts.HEADERS.items() for text in own]
+    rows += [("GPL-2.0 terms", license_texts.WHOLE["GPL-2.0"].partition("END OF TERMS")[0].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"))]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows)
+    assert not [r for r in got if r.doc_id.split()[0] not in r.notices]
+    assert not [r for r in got if not r.doc_id.endswith("header") and r.license != r.doc_id.split()[0]]
+
+
+def test_a_notice_is_found_under_a_long_list_of_holders(spark):
+    holders = "".join(f"# Copyright 2019 Person {k} of a company with a long name\n" for k in range(3000))
+    df = spark.createDataFrame([(1, f"import os\n\n{holders}# Released under the\n# MIT License.\n\nx = 1")], "doc_id long, text string")
+    assert licenses.find_licenses(df, {"MIT": ["Released under the MIT License."]}).first().notices == ["MIT"]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(k, prose(k, 50), "en" if k % 3 else "de", "big" if k % 4 else "small") for k in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
