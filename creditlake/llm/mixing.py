@@ -84,7 +84,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance
     """Add ``probability`` to each cell so that the expected tokens meet the targets.
 
     ``keep`` is the share of all tokens to sample. A group that has too few tokens for its
-    target is taken whole, and the others of its kind make up for it in proportion. The sweeps
+    target is taken whole, and the others of its kind make up for it in proportion. A group
+    without a target has target 0, so none of it is sampled. The sweeps
     end when every group's share is within ``tolerance`` of what it should be or, where the
     lists contradict each other, when the largest error has not fallen by a thousandth in 100
     sweeps.
@@ -92,12 +93,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance
     table = cells.toPandas()
     budget = table["tokens"].sum() * keep
     goals = {column: target.toPandas().set_index(column)["target"].astype(float) for column, target in targets.items()}
-    for column, goal in goals.items():
-        table = table[table[column].isin(goal.index)]
     tokens, sides = table["tokens"].to_numpy(float), []
     for column, goal in goals.items():
         group, names = pd.factorize(table[column])
-        sides.append((group, goal.reindex(names).to_numpy(), np.bincount(group, tokens, len(names))))
+        sides.append((group, goal.reindex(names).fillna(0.0).to_numpy(), np.bincount(group, tokens, len(names))))
     budget = min([budget, *(has[target > 0].sum() for _, target, has in sides)])
     sides = [(group, reachable(target, has, budget)) for group, target, has in sides]
     chance = np.full(len(table), float(keep))
@@ -119,7 +118,8 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     """One row per document: its cell, tokens, sampling probability and whether it is ``kept``.
 
     ``targets`` gives a frame (value, target share) for source, lang and topic; a missing
-    one is the present share to ``power``, which favours small groups. NULL names count as
+    one is the present share to ``power``, which favours small groups. Documents whose value a
+    frame lacks are returned with probability 0. NULL names count as
     empty, and so do NULL texts, which weigh nothing. A hash of the id and ``seed`` decides,
     so repeated rows are kept or left together and a rerun gives the same sample.
     """

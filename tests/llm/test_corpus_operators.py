@@ -218,6 +218,14 @@ def test_groups_too_small_for_their_target_are_taken_whole(spark):
     assert got == pytest.approx({"x": 10, "y": 245, "z": 245}, rel=1e-4)
 
 
+def test_documents_without_a_target_are_returned_but_not_kept(spark):
+    df = spark.createDataFrame([(k, prose(k, 20), "en", f"s{k % 3}") for k in range(90)], "doc_id long, text string, lang string, source string")
+    targets = {"source": spark.createDataFrame([("s0", 0.5), ("s1", 0.5)], "source string, target double")}
+    got = mixing.mix_documents(df, targets, keep=0.5).collect()
+    assert len(got) == 90 and {r.source for r in got if r.kept} == {"s0", "s1"}
+    assert {r.probability for r in got if r.source == "s2"} == {0.0}
+
+
 def test_mixing_and_classifier_take_odd_rows(spark, docs, texts):
     labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(1, None), (2, 1)], "doc_id long, quality int")
     assert mixing.mix_documents(docs).count() == len(texts) + 1
