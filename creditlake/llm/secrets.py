@@ -63,19 +63,20 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def linked_spans(found: DataFrame, scope: int) -> DataFrame:
-    """The weak candidates whose counterparts start within ``scope`` code points of them."""
+    """The weak candidates whose counterparts lie within ``scope`` code points: from the end of one to the start of the other."""
     names = F.array(*(F.lit(k) for k in KINDS))
     part = reduce(lambda c, k: c.when(F.get(names, "kind") == k, PARTS[k]), PARTS, F.when(F.lit(False), ""))
     found = found.withColumn("part", part)
-    weak = found.where(F.col("kind") >= len(STRONG)).withColumn(
-        "cell", F.explode(F.array(*((F.floor(F.col("start") / scope) + k) for k in (-1, 0, 1)))))
-    # One row for each part and place; a place is reached by the cells beside it.
+    # A candidate has all the cells that it covers, and a weak one those beside them too.
+    cells = lambda beside: F.explode(F.sequence(F.floor(F.col("start") / scope) - beside, F.floor(F.col("end") / scope) + beside))
+    weak = found.where(F.col("kind") >= len(STRONG)).withColumn("cell", cells(1))
+    # One row for each part and place.
     other = found.where("part != 'endpoint'").select(
-        F.col("doc_id").alias("other_id"), F.floor(F.col("start") / scope).alias("cell"),
-        F.col("part").alias("other"), F.col("start").alias("other_start")).distinct()
+        F.col("doc_id").alias("other_id"), cells(0).alias("cell"), F.col("part").alias("other"),
+        F.col("start").alias("other_start"), F.col("end").alias("other_end")).distinct()
     near = weak.join(other, (
         weak["doc_id"].eqNullSafe(other["other_id"]) & (weak["cell"] == other["cell"]) & (F.col("part") != F.col("other"))
-        & (F.abs(F.col("start") - F.col("other_start")) <= scope)))
+        & (F.greatest("start", "other_start") - F.least("end", "other_end") <= scope)))
     return (near.groupBy("doc_id", "kind", "start", "end", "part")
             .agg(F.max(F.col("other") == "id").alias("id"), F.max(F.col("other") == "secret").alias("secret"))
             .where("CASE part WHEN 'id' THEN secret WHEN 'secret' THEN id ELSE id AND secret END")

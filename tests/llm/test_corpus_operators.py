@@ -108,6 +108,15 @@ def test_secret_spans_match_plain_regular_expressions(spark):
     assert "random:" in spans[7] and spans[8] == ""  # a weak secret counts only beside an identifier
 
 
+def test_long_secrets_are_linked_with_what_follows_them(spark):
+    # Both values are made up for this test.
+    key = "aB3" * 700
+    text = f"{key} client_id=made-up-name"
+    df = spark.createDataFrame([(1, text), (2, f"{key} {'x ' * 300}client_id=made-up-name")], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secrets.scan_secrets(df).collect()}
+    assert got == {1: f"random:0:{len(key)},client:{len(key) + 1}:{len(text)}", 2: ""}
+
+
 def test_redaction_leaves_no_credential(spark):
     text = f"é a {KEY} b password={PLAIN} c"
     df = spark.createDataFrame([(1, text, "x"), (2, None, "y"), (None, "plain", "z")], "doc_id long, text string, cut string")
