@@ -165,7 +165,8 @@ def group_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     sets = saved(ngram_sets(docs, words, 1), "ngram-sets")
-    one = possible_sets(sets, percent).withColumnRenamed("doc_id", "_id")
+    # Written first, so that its size is known and texts are shuffled only if it is large.
+    one = saved(possible_sets(sets, percent).withColumnRenamed("doc_id", "_id"), "possible-sets")
     left = docs.join(one, docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
     grams = ngram_sets(left, words, FRAGMENTS).where("set_id IS NOT NULL").dropDuplicates(["set_id"])
     grams = saved(grams.select("set_id", "n", F.posexplode("grams").alias("fragment", "grams")), "ngram-fragments")
