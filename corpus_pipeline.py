@@ -25,7 +25,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The documents whose key is a doc_id of ``judged``."""
-    return docs.join(judged.select(F.col("doc_id").alias("_key")), text_key() == F.col("_key"), "left_semi")
+    keys = judged.select(F.col("doc_id").alias("_key"))
+    return docs.join(keys, text_key() == keys["_key"], "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -121,12 +121,12 @@ def redact_secrets(docs: DataFrame, scope: int = 400, mask: str = "[secret]") ->
     spans = secret_spans(docs, scope).withColumn("cut", F.coalesce(F.max("end").over(before), F.lit(0)))
     cuts = spans.where("end > cut").groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_list(F.struct("start", "cut", "end"))).alias("_cuts"))
-    df = docs.join(cuts, text_key() == F.col("_id"), "left")
-    text = F.col("text")
+    df = docs.join(cuts, text_key() == cuts["_id"], "left")
+    text, cut = F.col("text"), cuts["_cuts"]
     part = lambda a, b: F.substr(text, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
-    kept = F.transform("_cuts", lambda c: F.concat(part(c["cut"], c["start"]), F.when(c["start"] >= c["cut"], mask).otherwise("")))
-    rest = part(F.array_max(F.transform("_cuts", lambda c: c["end"])), F.length(text).cast("long"))
-    redacted = F.when(F.col("_cuts").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
+    kept = F.transform(cut, lambda c: F.concat(part(c["cut"], c["start"]), F.when(c["start"] >= c["cut"], mask).otherwise("")))
+    rest = part(F.array_max(F.transform(cut, lambda c: c["end"])), F.length(text).cast("long"))
+    redacted = F.when(cut.isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     return df.select(*(redacted.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from creditlake.session import new_work_dir
 
@@ -34,6 +36,19 @@ def test_quality_follows_each_text_and_not_its_id(spark):
     assert {r.text for r in kept} == {t for t in texts if "!!" not in t}
 
 
+def test_extra_columns_may_have_any_name(spark):
+    root, extra = new_work_dir(spark, "tables"), ("_id", "_cuts", "_key", "component", "label", "topic")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    docs = table(spark, [prose(k) + f" {KEY}" for k in range(20)], range(20))
+    for name in extra:
+        docs = docs.withColumn(name, F.lit("clash"))
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, root)
+        assert docs.columns == columns, name
+    assert all(KEY not in r.text and r["_key"] == "clash" for r in docs.collect())
+
+
 def test_all_stages_run_and_hand_on_the_columns(spark):
     root = new_work_dir(spark, "tables")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
