@@ -4,6 +4,7 @@
     python -m creditlake run borrower_scorecard /data/lending/raw --out /data/results/scores
     python -m creditlake run clean_all_feeds /data/lending/raw --at "2027-01-05 02:00:00" --store-root /data/lending/clean
     python -m creditlake run customers_by_place /data/lending/raw --show 20
+    python -m creditlake run query_feeds /data/lending/raw --statement "SELECT term, count(*) FROM loans GROUP BY term"
 
 Under spark-submit the cluster's master and settings apply; locally,
 ``--master local[8]`` starts an in-process session.
@@ -38,15 +39,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--at", help="load time, e.g. '2027-01-05 02:00:00'")
     run.add_argument("--store-root", help="folder of the cleaned stores and published tables")
     run.add_argument("--run-date", type=dt.date.fromisoformat, help="day of the run, e.g. 2027-01-05")
+    run.add_argument("--statement", help="SQL over the cleaned feeds: customers, accounts, loans, payments, defaulters, investors")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
     job = getattr(jobs, args.job)
-    given = {k: v for k in ("at", "store_root", "run_date") if (v := getattr(args, k)) is not None}
+    given = {k: v for k in ("at", "store_root", "run_date", "statement") if (v := getattr(args, k)) is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if args.job == "query_feeds" and "statement" not in given:
+        parser.error("query_feeds needs a --statement")
     from .session import build_session
     spark = build_session(args.master)
     df = job(spark, args.root, **given)

@@ -49,6 +49,10 @@ class Scorecard:
         Decimal("1"), Decimal("0.8"), Decimal("0.6"), Decimal("0.4"), Decimal("0.2"))
     # Cells with a factor of their own.
     cell_factors: tuple[tuple[str, Decimal], ...] = (("E5", Decimal("0.6")),)
+    # Points for over five public records or an unknown number; None for the scale's very-bad points.
+    many_public_records: int | None = None
+    # Points for loan statuses that no rule knows: (text that the status contains, points), the first match wins.
+    more_statuses: tuple[tuple[str, int], ...] = ()
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -70,6 +74,10 @@ class Scorecard:
 
 DEFAULT_CARD = Scorecard()
 
+# A change under discussion: E5 follows the other sub-grades, many or unknown public records earn
+# nothing, and the long form of the late status is known.
+PROPOSED_CARD = Scorecard(cell_factors=(), many_public_records=0, more_statuses=(("late (31-120 days)", 100),))
+
 POINT_COLUMNS = ("last_payment_pts", "total_payment_pts", "delinq_pts",
                  "public_records_pts", "public_bankruptcies_pts", "enq_pts",
                  "hardship_pts", "loan_status_pts", "home_pts", "credit_limit_pts",
@@ -128,8 +136,9 @@ def delinq_pts(c, card: Scorecard = DEFAULT_CARD) -> Column:
 
 
 def public_records_pts(c, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Public records: the worst band earns the scale's very-bad points, not zero."""
-    return count_pts(c, card, worst=card.points.very_bad)
+    """Public records: the worst band earns the scale's very-bad points, not zero, unless the card says otherwise."""
+    own = card.many_public_records
+    return count_pts(c, card, worst=card.points.very_bad if own is None else own)
 
 
 def public_bankruptcies_pts(c, card: Scorecard = DEFAULT_CARD) -> Column:
@@ -155,6 +164,7 @@ def loan_status_pts(status, card: Scorecard = DEFAULT_CARD) -> Column:
              (["in grace period"], p.bad),
              (["late (16-30 days)", "late (31-120)"], p.very_bad),
              (["charged off"], p.unacceptable)]
+    cases += [([text.lower()], points) for text, points in card.more_statuses]
     return match_text(status, cases).cast("int")
 
 

@@ -40,38 +40,11 @@ def load_time_literal(at: dt.datetime | str | None) -> Column:
     return F.lit(load_instant(at)).cast("timestamp")
 
 
-def stamp_ingest(df: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
-    """Add the load time as ``ingest_date``."""
-    return df.withColumn("ingest_date", load_time_literal(at))
-
-
 def conform_raw(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Select the feed's declared columns, in order, cast to declared types."""
     return raw.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.raw])
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns; names not in ``df`` are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def conform(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Order a cleaned table's columns as its spec declares: key, ingest_date, the rest."""
-    return df.select(*spec.clean_names)
-
-
-def nullify_sentinel(df: DataFrame, token: str = "null") -> DataFrame:
-    """Turn the exact text ``token`` into NULL in every string column."""
-    cols = [nullify_text(F.col(f.name), token).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
-    return df.select(cols)
-
-
-def with_points(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Keep every input column and add one computed column per rule."""
-    return df.withColumns(rules)
-
-
 def clean_feed(raw: DataFrame, spec: FeedSpec, at: dt.datetime | str | None = None,
                date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Clean one raw feed per its spec; one output row per input row."""
@@ -133,11 +106,6 @@ def sentinel_rows(raw_loans: DataFrame, column: str = "interest") -> DataFrame:
     return conform_raw(raw_loans, LOANS).where(F.col(column) == "null")
 
 
-def missing_rows(df: DataFrame, column: str = "interest") -> DataFrame:
-    """Rows whose ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def missing_counts(raw_loans: DataFrame, column: str = "interest") -> DataFrame:
     """Rows with a NULL ``column`` before cleaning and after it (stage, rows).
 

@@ -89,18 +89,23 @@ class MemberScorecard:
     loans: DataFrame
     accounts: DataFrame
     card: Scorecard = DEFAULT_CARD
+    # With a second card, all points are pairs (now, changed), so that each row can be graded by both.
+    changed: Scorecard | None = None
+
+    def _pts(self, rule, *values) -> Column:
+        now = rule(*values, self.card)
+        return now if self.changed is None else F.struct(now.alias("now"), rule(*values, self.changed).alias("changed"))
 
     # ----------------------------------------------------------- payers
     @cached_property
     def payers(self) -> DataFrame:
         """Payer combinations: customer columns, R1, R2 and multiplicity n."""
-        card = self.card
         pays = compact(
             self.payments.where(F.col("member_id").isNotNull()).select(
                 "member_id",
-                R.last_payment_pts("last_payment_amount", "installment", card)
+                self._pts(R.last_payment_pts, "last_payment_amount", "installment")
                 .alias("last_payment_pts"),
-                R.total_payment_pts("total_payment_recorded", "funded_amount_investor", card)
+                self._pts(R.total_payment_pts, "total_payment_recorded", "funded_amount_investor")
                 .alias("total_payment_pts")),
             ["member_id", "last_payment_pts", "total_payment_pts"]).withColumnRenamed("n", "n_p")
         custs = compact(
@@ -112,15 +117,14 @@ class MemberScorecard:
 
     # -------------------------------------------------- default history
     def _credit_points(self) -> DataFrame:
-        card = self.card
         return compact(self.defaulters.select(
             F.col("member_id").alias("d_member"),
-            R.delinq_pts("defaulters_2yrs", card).alias("delinq_pts"),
-            R.public_records_pts("public_records", card).alias("public_records_pts"),
-            R.public_bankruptcies_pts("public_record_bankruptcies", card)
+            self._pts(R.delinq_pts, "defaulters_2yrs").alias("delinq_pts"),
+            self._pts(R.public_records_pts, "public_records").alias("public_records_pts"),
+            self._pts(R.public_bankruptcies_pts, "public_record_bankruptcies")
             .alias("public_bankruptcies_pts"),
-            R.enq_pts("enquiries_6mnths", card).alias("enq_pts"),
-            R.hardship_pts("hardship_flag", card).alias("hardship_pts")),
+            self._pts(R.enq_pts, "enquiries_6mnths").alias("enq_pts"),
+            self._pts(R.hardship_pts, "hardship_flag").alias("hardship_pts")),
             ["d_member", *R.DEFAULT_POINTS])
 
     @cached_property
@@ -148,8 +152,7 @@ class MemberScorecard:
         credit = self._credit.where(F.col("d_member").isNull())
         return credit.select(
             *[F.lit(None).cast("string").alias(c) for c in PAYER_COLUMNS],
-            F.lit(None).cast("int").alias("last_payment_pts"),
-            F.lit(None).cast("int").alias("total_payment_pts"),
+            *(F.lit(None).cast(self.payers.schema[c].dataType).alias(c) for c in R.PAYMENT_POINTS),
             *R.DEFAULT_POINTS, "n")
 
     @cached_property
@@ -161,41 +164,46 @@ class MemberScorecard:
 
     # ------------------------------------------------- financial health
     @cached_property
-    def financial_keyed(self) -> DataFrame:
-        """All eleven points per combination, with multiplicity n and the
-        credit row's member as ``d_member`` (NULL for NULL-member credit rows)."""
-        card = self.card
+    def loan_account_points(self) -> DataFrame:
+        """Financial points of each member's loans with its accounts, with multiplicity n_o.
+
+        Amounts and limits meet here, member by member, and only their points go into the
+        join with the payers. A member without loans, or without accounts, keeps the other's rows.
+        """
         loans = compact(self.loans.where(F.col("member_id").isNotNull()).select(
             F.col("member_id").alias("l_member"),
-            R.loan_status_pts("loan_status", card).alias("loan_status_pts"),
+            self._pts(R.loan_status_pts, "loan_status").alias("loan_status_pts"),
             F.col("funded_amount").cast("double").alias("funded_amount")),
             ["l_member", "loan_status_pts", "funded_amount"]).withColumnRenamed("n", "n_l")
         accts = compact(self.accounts.where(F.col("member_id").isNotNull()).select(
             F.col("member_id").alias("a_member"),
-            R.home_pts("home_ownership", card).alias("home_pts"),
-            R.grade_pts("grade", "sub_grade", card).alias("grade_pts"),
+            self._pts(R.home_pts, "home_ownership").alias("home_pts"),
+            self._pts(R.grade_pts, "grade", "sub_grade").alias("grade_pts"),
             F.col("total_high_credit_limit").cast("double").alias("credit_limit")),
             ["a_member", "home_pts", "grade_pts", "credit_limit"]).withColumnRenamed("n", "n_a")
-        d = self.defaults_keyed
-        j = (d.join(loans, (d["d_member"] == loans["l_member"]) & d["matched"], "left")
-             .join(accts, (d["d_member"] == accts["a_member"]) & d["matched"], "left"))
-        no_account_home = R.home_pts(F.lit(None).cast("string"), card)
+        both = loans.join(accts, loans["l_member"] == accts["a_member"], "full").select(
+            F.coalesce("l_member", "a_member").alias("o_member"), "loan_status_pts",
+            F.when(F.col("a_member").isNull(), self._pts(R.home_pts, F.lit(None).cast("string"))).otherwise(F.col("home_pts")).alias("home_pts"),
+            self._pts(R.credit_limit_pts, "funded_amount", "credit_limit").alias("credit_limit_pts"), "grade_pts",
+            _product(F.coalesce("n_l", F.lit(1)), F.coalesce("n_a", F.lit(1))).alias("n"))
+        return compact(both, ["o_member", *R.FINANCIAL_POINTS]).withColumnRenamed("n", "n_o")
+
+    @cached_property
+    def financial_keyed(self) -> DataFrame:
+        """All eleven points per combination, with multiplicity n and the
+        credit row's member as ``d_member`` (NULL for NULL-member credit rows)."""
+        d, own = self.defaults_keyed, self.loan_account_points
+        j = d.join(own, (d["d_member"] == own["o_member"]) & d["matched"], "left")
+        no_account_home = self._pts(R.home_pts, F.lit(None).cast("string"))
         keyed = j.select(
-            "d_member", *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS,
-            "loan_status_pts",
-            F.when(F.col("a_member").isNull(), no_account_home)
-            .otherwise(F.col("home_pts")).alias("home_pts"),
-            R.credit_limit_pts("funded_amount", "credit_limit", card).alias("credit_limit_pts"),
-            "grade_pts",
-            _product(F.col("n"), F.coalesce(F.col("n_l"), F.lit(1)),
-                     F.coalesce(F.col("n_a"), F.lit(1))).alias("n"))
+            "d_member", *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS, "loan_status_pts",
+            F.when(F.col("o_member").isNull(), no_account_home).otherwise(F.col("home_pts")).alias("home_pts"),
+            "credit_limit_pts", "grade_pts", _product(F.col("n"), F.coalesce(F.col("n_o"), F.lit(1))).alias("n"))
         nulls = self._null_member_credit().select(
             F.lit(None).cast("string").alias("d_member"),
             *PAYER_COLUMNS, *R.PAYMENT_POINTS, *R.DEFAULT_POINTS,
-            F.lit(None).cast("int").alias("loan_status_pts"),
-            no_account_home.alias("home_pts"),
-            F.lit(None).cast("int").alias("credit_limit_pts"),
-            F.lit(None).cast("int").alias("grade_pts"), "n")
+            *(F.lit(None).cast(keyed.schema[c].dataType).alias(c) if c != "home_pts" else no_account_home.alias(c)
+              for c in R.FINANCIAL_POINTS), "n")
         return keyed.unionByName(nulls)
 
     @cached_property
@@ -279,6 +287,21 @@ def with_grades(scores: DataFrame, grades=("B",)) -> DataFrame:
 
 # ------------------------------------------------------ compact reports
 
+def grade_changes(sc: MemberScorecard) -> DataFrame:
+    """Scorecard rows and distinct members by their grade under ``sc.card`` and under ``sc.changed``.
+
+    Both grades come from one pass over the joined inputs.
+    """
+    def grade(version: str, card: Scorecard) -> Column:
+        total = lambda weight, names: R.weighted(weight, *(F.col(f"{c}.{version}") for c in names))
+        return R.final_grade(R.total_score(total(card.payment_weight, R.PAYMENT_POINTS), total(card.default_weight, R.DEFAULT_POINTS),
+                                           total(card.financial_weight, R.FINANCIAL_POINTS)), card)
+
+    graded = sc.financial.select("member_id", grade("now", sc.card).alias("old_grade"), grade("changed", sc.changed).alias("new_grade"), "n")
+    members = compact(graded, ["member_id", "old_grade", "new_grade"])
+    return members.groupBy("old_grade", "new_grade").agg(F.sum("n").cast("long").alias("scorecard_rows"), F.count("member_id").alias("members"))
+
+
 def rule_null_counts(sc: MemberScorecard) -> DataFrame:
     """Per rule, rows where it gave no points, and all rows (one pass, no expansion)."""
     f = sc.financial

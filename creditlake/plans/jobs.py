@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import ACCOUNTS, CUSTOMERS, DEFAULTERS, FEEDS, INVESTORS, LOANS, PAYMENTS, RAW_TABLES
-from ..functions.rules import DEFAULT_CARD, FINANCIAL_POINTS, Scorecard
+from ..functions.rules import DEFAULT_CARD, FINANCIAL_POINTS, PROPOSED_CARD, Scorecard
 from ..operators import cleaning as C
 from ..operators import customers as CU
+from ..operators import histories as HI
 from ..operators import investors as INV
+from ..operators import linkage as LK
 from ..operators import loans as LN
 from ..operators import portfolio as PF
 from ..operators import quality as Q
@@ -52,10 +54,10 @@ def cleaned(spark: SparkSession, root: str, spec, at=None) -> DataFrame:
     return C.clean_feed(read_feed(spark, root, spec), spec, at)
 
 
-def _scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD):
+def _scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD, changed: Scorecard | None = None):
     return SC.MemberScorecard(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS),
                               cleaned(spark, root, DEFAULTERS), cleaned(spark, root, LOANS),
-                              cleaned(spark, root, ACCOUNTS), card)
+                              cleaned(spark, root, ACCOUNTS), card, changed)
 
 
 # ---------------------------------------------------------------- audits
@@ -265,6 +267,12 @@ def daily_lending_run(spark: SparkSession, root: str, at=None, db: str = SCORE_D
     return CAT.row_counts({name: CAT.read_catalog_table(spark, db, name) for name in results})
 
 
+def query_feeds(spark: SparkSession, root: str, statement: str) -> DataFrame:
+    """The result of a SQL statement over the cleaned feeds, each a view named after its feed."""
+    CAT.register_views({spec.feed: cleaned(spark, root, spec) for spec in FEEDS})
+    return spark.sql(statement)
+
+
 # ------------------------------------------------------------- customers
 
 def customer_master(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -303,6 +311,22 @@ def approx_members_by_state(spark: SparkSession, root: str) -> DataFrame:
     return CU.approx_members_by_place(cleaned(spark, root, CUSTOMERS))
 
 
+def approx_members_by_place_and_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated members of each place with and without a loan of each grade, from sketches."""
+    return CU.members_by_place_and_grade(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, ACCOUNTS))
+
+
+def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of a customer that changed from the customer feed through the daily drops."""
+    from ..operators.history import change_log
+    return change_log(cleaned(spark, root, CUSTOMERS), P.dated_drops(read_drops(spark, root)))
+
+
+def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of member ids that seem to be one person."""
+    return LK.duplicate_members(read_feed(spark, root, CUSTOMERS))
+
+
 # ------------------------------------------------------------- investors
 
 def investor_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -364,6 +388,26 @@ def vintage_loss_curves(spark: SparkSession, root: str, as_of: dt.date = dt.date
     return PF.vintage_losses(cleaned(spark, root, LOANS), read_table(spark, root, "loan_states"), as_of)
 
 
+def payments_with_loan_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment with the state that its loan was in on that day."""
+    return HI.payments_with_state(cleaned(spark, root, PAYMENTS), read_table(spark, root, "loan_states"))
+
+
+def member_late_peak(spark: SparkSession, root: str) -> DataFrame:
+    """The most loans of each member that were late at the same time, and when."""
+    return HI.member_late_peaks(cleaned(spark, root, LOANS), read_table(spark, root, "loan_states"))
+
+
+def loan_relapses(spark: SparkSession, root: str) -> DataFrame:
+    """Loans that went late, recovered and went late again."""
+    return HI.relapses(read_table(spark, root, "loan_states"))
+
+
+def loan_book_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The loan book by grade, term and payment state, with all subtotals."""
+    return PF.book_totals(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), read_table(spark, root, "loan_states"))
+
+
 def loan_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """How many loans are missing from which feeds, or have different members in them."""
     feeds = {"loans": LOANS, "accounts": ACCOUNTS, "payments": PAYMENTS, "credit_history": DEFAULTERS, "investors": INVESTORS}
@@ -494,6 +538,11 @@ def loan_level_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAU
                                 cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), card)
 
 
+def scorecard_policy_change(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD, changed: Scorecard = PROPOSED_CARD) -> DataFrame:
+    """How many scorecard rows and members would move between grades if ``changed`` replaced ``card``. Nothing is published."""
+    return SC.grade_changes(_scorecard(spark, root, card, changed))
+
+
 def scorecard_member_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Per member: rows in each scorecard input and the scorecard rows they produce."""
     return SC.member_fanout(cleaned(spark, root, CUSTOMERS), cleaned(spark, root, PAYMENTS),
@@ -564,8 +613,7 @@ def customer_drops_backfill(spark: SparkSession, root: str,
 
     Without a first or last date the range is open on that side.
     """
-    return P.backfill_drops(spark, read_drops(spark, root), _store(spark, store_root),
-                            from_date or dt.date.min, to_date or dt.date.max)
+    return P.backfill_drops(spark, read_drops(spark, root), _store(spark, store_root), from_date, to_date)
 
 
 def customer_drop_history(spark: SparkSession, root: str,

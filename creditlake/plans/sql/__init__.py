@@ -3,8 +3,9 @@
 Each ``<job>.sql`` states, in plain DuckDB-compatible SQL over the raw
 tables (registered as views under their table names), what the job of the
 same name returns. The tests run both and compare the results. Files may
-use two shared fragments: ``{cleaned}`` (the six feeds cleaned) and
-``{points}`` (the scorecard's point columns, row by row).
+use three shared fragments: ``{cleaned}`` (the six feeds cleaned),
+``{points}`` (the scorecard's point columns, row by row) and ``{states}``
+(the payment states of each loan by day).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FRAGMENTS = {"cleaned": "cleaned_feeds.sql", "points": "scorecard_points.sql"}
+_FRAGMENTS = {"cleaned": "cleaned_feeds.sql", "points": "scorecard_points.sql", "states": "loan_day_states.sql"}
 
 
 def _fragment(name: str) -> str:

@@ -73,13 +73,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run."""
     base = shared_dir(spark)
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts)
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent of a plain local path (URIs are left to Hadoop)."""
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)

@@ -39,6 +39,60 @@ def test_customer_master_merges_again_without_change(spark, data_dir, tmp_path):
     assert sorted(jobs.customer_master(spark, root, str(tmp_path)).collect(), key=str) == first
 
 
+def test_customer_master_follows_a_changed_feed(spark, data_dir, tmp_path):
+    drops = jobs.read_drops(spark, f"{data_dir}/odd")
+    feed = jobs.cleaned(spark, f"{data_dir}/odd", jobs.CUSTOMERS)
+    merge = lambda df: {r.customer_id: r for r in pipeline.upsert_customer_master(spark, str(tmp_path), df, drops).collect()}
+    before = merge(feed)
+    gone, *others = sorted(c for c, r in before.items() if r.last_drop is None)
+    after = merge(feed.where(F.col("customer_id") != gone).withColumn("state", F.lit("AA")))
+    assert after[gone] == before[gone] and {after[c].state for c in others} == {"AA"}
+    assert all(after[c] == r for c, r in before.items() if r.last_drop is not None)
+
+
+def test_drops_backfill_takes_open_ranges(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    rows = {r.drop_date: r.rows for r in jobs.customer_drops_backfill(spark, root).collect()}
+    middle = sorted(rows)[len(rows) // 2]
+    upto = {r.drop_date: r.rows for r in jobs.customer_drops_backfill(spark, root, to_date=middle, store_root=str(tmp_path)).collect()}
+    rest = {r.drop_date: r.rows for r in jobs.customer_drops_backfill(spark, root, from_date=middle, store_root=str(tmp_path)).collect()}
+    assert len(rows) > 50 and {**upto, **rest} == rows and upto.keys() & rest.keys() == {middle}
+
+
+def test_policy_change_counts_every_row_once(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root, changed = f"{data_dir}/{folder}", rules.PROPOSED_CARD
+        def grades(card):
+            return {r[0]: r[1] for r in jobs.scorecard_rows(spark, root, card).groupBy("loan_final_grade").count().collect()}
+        def sums(rows, column):
+            return {g: sum(r.scorecard_rows for r in rows if r[column] == g) for g in {r[column] for r in rows}}
+        rows = jobs.scorecard_policy_change(spark, root).collect()
+        assert sums(rows, "old_grade") == grades(rules.DEFAULT_CARD) and sums(rows, "new_grade") == grades(changed)
+        assert any(r.old_grade != r.new_grade for r in rows)
+        same = jobs.scorecard_policy_change(spark, root, changed=rules.DEFAULT_CARD).collect()
+        assert all(r.old_grade == r.new_grade for r in same)
+
+
+def test_sql_reads_the_cleaned_feeds(spark, data_dir):
+    root = f"{data_dir}/odd"
+    row, = jobs.query_feeds(spark, root, "SELECT count(*) AS n, count(l.interest) AS rates FROM loans l").collect()
+    loans = jobs.cleaned(spark, root, jobs.LOANS)
+    assert (row.n, row.rates) == (loans.count(), loans.where("interest IS NOT NULL").count())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_member_overlaps_are_within_their_error(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    sets = lambda spec, *by: {tuple(r[:-1]): set(r[-1]) for r in jobs.cleaned(spark, root, spec).groupBy(*by).agg(F.collect_set("member_id")).collect()}
+    places, grades = sets(jobs.CUSTOMERS, "country", "state"), sets(jobs.ACCOUNTS, "grade")
+    rows = jobs.approx_members_by_place_and_grade(spark, root).collect()
+    assert len(rows) == len(places) * len(grades)
+    for r in rows:
+        a, b = places[r.country, r.state], grades[r.grade,]
+        for got, exact in ((r.with_grade, len(a & b)), (r.without_grade, len(a - b))):
+            assert abs(got - exact) <= max(2, 0.04 * (exact * len(a | b)) ** 0.5)
+
+
 def test_member_skew_adds_up_to_the_scorecard(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     skew = jobs.scorecard_member_skew(spark, root).collect()
