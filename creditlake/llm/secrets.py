@@ -25,7 +25,7 @@ from .common import read_table, saved, text_key
 STRONG = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8, r"[:=]"),
     "access": (r"AKIA[A-Z0-9]+", 0, 16, "AKIA"),
-    "hex": (r"[0-9a-f]+", 0, 32, r"[0-9a-f]{32}"),
+    "hex": (r"[0-9a-f]{32,}", 0, 32, r"[0-9a-f]{32}"),
 }
 WEAK = {
     "client": (r"""(?i:client|account|user|tenant)[_-]?(?i:id|name)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", 1, 4, r"[:=]"),

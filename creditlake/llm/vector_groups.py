@@ -3,8 +3,8 @@
 Equal vectors are counted once. The rest are dealt into shards, and each shard gets a
 hierarchical navigable small-world graph. Blocks of queries then search every shard, so
 that a task holds one shard and one block however many there are. A beam is widened for
-the queries that fill it with links, and for all while a sample compared with the whole
-shard shows links missing. Cosines are verified in double precision. A task returns the
+the queries that fill it with links, and for all while a sample of queries that have links,
+compared with the whole shard, shows some missing. Cosines are verified in double precision. A task returns the
 number of links of each query and a spanning forest of the links, not the links themselves,
 since a group of copies has as many links as its size squared.
 """
@@ -69,15 +69,17 @@ def _load(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, Graph]:
 def _links(graph: Graph, units: np.ndarray, queries: np.ndarray, least: float, beam: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, node) of all links found, with cosines verified in double precision."""
     rough, near = queries.astype(np.float32), least - 1e-5
-    audit = np.arange(0, len(queries), max(1, len(queries) // 64))
-    there = (rough[audit] @ graph.vectors.T >= near).sum(axis=1)
-    while beam < len(units) and (graph.search(rough[audit], beam)[1] >= near).sum() < recall * np.minimum(there, beam).sum():
+    # Only queries with a link can show that links are missing, and each counts alike, whatever its group's size.
+    audit = np.arange(0, len(queries), max(1, len(queries) // 1024))
+    there = np.concatenate([(rough[audit[k:k + 64]] @ graph.vectors.T >= near).sum(axis=1) for k in range(0, len(audit), 64)])
+    audit, there = audit[there > 1][:128], there[there > 1][:128]  # a query mostly meets itself
+    while beam < len(units) and len(audit) and ((graph.search(rough[audit], beam)[1] >= near).sum(axis=1) / np.minimum(there, beam)).mean() < recall:
         beam *= 2
     left, found = np.arange(len(queries)), []
     while len(left):
         for at in range(0, len(left), 1024):
             part = left[at:at + 1024]
-            if 4 * beam >= len(units):  # a beam as wide as the shard meets every node
+            if beam >= len(units):  # a beam as wide as the shard meets every node
                 q, node = np.nonzero(rough[part] @ graph.vectors.T >= near)
                 full = np.zeros(len(part), bool)
             else:

@@ -147,6 +147,17 @@ def test_trees_learn_from_the_rules(spark):
     assert (got[1000], got[1001]) == ("block", "allow")
 
 
+def test_vector_graph_finds_the_links_of_a_large_shard(spark):
+    pick = np.random.default_rng(5)
+    centres = pick.normal(size=(1500, 24))
+    rows = np.concatenate([centres + pick.normal(size=centres.shape) * 0.2 for _ in range(4)])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    got = vector_groups.group_vectors(vectors, least_shards=1).orderBy("vec_id").toPandas()["n_links"].to_numpy()
+    assert links.sum() > 5000 and (got <= links).all() and got.sum() >= 0.99 * links.sum()
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
