@@ -33,7 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
+from ..functions.columns import normalized_status
 from ..functions.rules import DEFAULT_CARD, Scorecard
+from .loans import BAD_STATUSES
 
 PAYER_COLUMNS = ("member_id", "first_name", "last_name", "state", "country")
 SCORE_COLUMNS = PAYER_COLUMNS + ("loan_score", "loan_final_grade")
@@ -380,18 +382,17 @@ def _single_rows(df: DataFrame, name: str) -> DataFrame:
                     *[F.col(c).alias(f"{name}_{c}") for c in cols])
 
 
-def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
-                          accounts: DataFrame, card: Scorecard = DEFAULT_CARD,
-                          financial: tuple[str, ...] = R.FINANCIAL_POINTS) -> DataFrame:
-    """Score components of each loan of the credit history from its own rows, joined by loan.
+def loan_level_points(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
+                      accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """The eleven points of each loan of the credit history from its own rows, joined by loan.
 
-    ``financial`` names the points that make up the financial component.
+    Adds the loan's status and ``usable``: whether each feed has exactly one row of the loan
+    (its newest, for payments).
 
     Every input is reduced to one row per loan by a map-side-combinable
     aggregation (newest payment; the single distinct row elsewhere), so all
     four inputs are hash-partitioned on the loan and the joins add no
-    further shuffle. A loan missing from a feed, or with several distinct
-    rows in credit history, loans or accounts, gets a NULL score.
+    further shuffle.
     """
     from .loans import newest_payment_state
     credit = defaulters.where(F.col("loan_id").isNotNull())
@@ -418,19 +419,51 @@ def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: Dat
         "credit_limit_pts": R.credit_limit_pts("l_funded_amount", "a_total_high_credit_limit", card),
         "grade_pts": R.grade_pts("a_grade", "a_sub_grade", card),
     }
-    scored = j.select("loan_id", "member_id", "c_single", "p_present", "l_single", "a_single",
-                      *[v.alias(k) for k, v in pts.items()])
     usable = (F.col("c_single") & F.col("p_present").isNotNull()
               & F.coalesce(F.col("l_single"), F.lit(False))
               & F.coalesce(F.col("a_single"), F.lit(False)))
-    return scored.select(
+    return j.select("loan_id", "member_id", F.col("l_loan_status").alias("loan_status"), usable.alias("usable"),
+                    *[v.alias(k) for k, v in pts.items()])
+
+
+def loan_level_components(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
+                          accounts: DataFrame, card: Scorecard = DEFAULT_CARD,
+                          financial: tuple[str, ...] = R.FINANCIAL_POINTS) -> DataFrame:
+    """Score components of each loan (see ``loan_level_points``), NULL for loans that aren't usable.
+
+    ``financial`` names the points that make up the financial component.
+    """
+    return loan_level_points(payments, defaulters, loans, accounts, card).select(
         "loan_id", "member_id",
-        *[F.when(usable, c).alias(name) for c, name in (
+        *[F.when(F.col("usable"), c).alias(name) for c, name in (
             (R.payment_history_pts(card), "payment_history_pts"),
             (R.defaulters_history_pts(card), "defaulters_history_pts"),
             (R.weighted(card.financial_weight, *financial), "financial_health_pts"))])
 
 
+def rule_power(points: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """How well each rule, and the score, tells repaid loans from lost ones: the area under the ROC curve.
+
+    ``points`` are ``loan_level_points``. All pairs of a repaid and a lost loan count, equal values
+    as half. They are counted from the number of loans at each value, of which there are few.
+    """
+    from pyspark.sql import Window
+    status = normalized_status("loan_status")
+    repaid, lost = status == "fully paid", status.isin(*BAD_STATUSES)
+    score = R.total_score(R.payment_history_pts(card), R.defaulters_history_pts(card), R.financial_health_pts(card))
+    values = F.array(*(F.struct(F.lit(c).alias("rule"), v.cast(R.SCORE_TYPE).alias("value")) for c, v in
+                       [*((c, F.col(c)) for c in R.POINT_COLUMNS), ("loan_score", score)]))
+    known = points.where(F.col("usable") & (repaid | lost)).select(repaid.cast("long").alias("repaid"), F.inline(values))
+    counts = known.groupBy("rule", "value").agg(F.sum("repaid").alias("repaid"), F.sum(1 - F.col("repaid")).alias("lost"))
+    counts = counts.withColumns({c: F.when(F.col("value").isNull(), 0).otherwise(F.col(c)) for c in ("repaid", "lost")})
+    upto = F.sum("lost").over(Window.partitionBy("rule").orderBy("value"))
+    sums = counts.withColumn("won", F.col("repaid") * (upto - F.col("lost") / 2)).groupBy("rule").agg(*(F.sum(c).alias(c) for c in ("repaid", "lost", "won")))
+    rules = points.sparkSession.createDataFrame([(c,) for c in (*R.POINT_COLUMNS, "loan_score")], "rule string")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return rules.join(sums, "rule", "left").select("rule", count("repaid"), count("lost"), F.when(
+        F.col("repaid") * F.col("lost") > 0, F.col("won") / F.col("repaid") / F.col("lost")).alias("power"))
+
+
 def loan_level_scores(payments: DataFrame, defaulters: DataFrame, loans: DataFrame,
                       accounts: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Per-loan score and grade (see ``loan_level_components``)."""

@@ -24,6 +24,7 @@ from ..feeds import ACCOUNTS, CUSTOMERS, DEFAULTERS, FEEDS, INVESTORS, LOANS, PA
 from ..functions.rules import DEFAULT_CARD, FINANCIAL_POINTS, PROPOSED_CARD, Scorecard
 from ..operators import cleaning as C
 from ..operators import customers as CU
+from ..operators import forecasts as FC
 from ..operators import histories as HI
 from ..operators import investors as INV
 from ..operators import linkage as LK
@@ -376,8 +377,23 @@ def investor_returns(spark: SparkSession, root: str) -> DataFrame:
     return PF.investor_returns(cleaned(spark, root, INVESTORS), cleaned(spark, root, PAYMENTS))
 
 
+def investor_cash_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """The payments that each investor can expect per month from its stakes in open loans."""
+    return FC.cash_forecast(cleaned(spark, root, INVESTORS), cleaned(spark, root, LOANS), read_table(spark, root, "loan_states"), as_of)
+
+
 # ----------------------------------------------------------------- loans
 
+def loan_loss_reserve(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """The reserve for the open loan book, from losses observed so far; ``as_of`` is a month's last day."""
+    return FC.loss_reserve(cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), read_table(spark, root, "loan_states"), as_of)
+
+
+def member_history_at_issue(spark: SparkSession, root: str) -> DataFrame:
+    """What was known on each loan's issue day about its member's earlier loans."""
+    return HI.history_at_issue(cleaned(spark, root, LOANS), read_table(spark, root, "loan_states"))
+
+
 def payment_delinquency_roll_rates(spark: SparkSession, root: str, last_month: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
     """Movements of loans between payment states from month to month."""
     return PF.roll_rates(read_table(spark, root, "loan_states"), last_month)
@@ -538,6 +554,12 @@ def loan_level_scorecard(spark: SparkSession, root: str, card: Scorecard = DEFAU
                                 cleaned(spark, root, LOANS), cleaned(spark, root, ACCOUNTS), card)
 
 
+def scorecard_rule_power(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """How well each scorecard rule, and the score itself, separates repaid loans from lost ones."""
+    return SC.rule_power(SC.loan_level_points(cleaned(spark, root, PAYMENTS), cleaned(spark, root, DEFAULTERS), cleaned(spark, root, LOANS),
+                                              cleaned(spark, root, ACCOUNTS), card), card)
+
+
 def scorecard_policy_change(spark: SparkSession, root: str, card: Scorecard = DEFAULT_CARD, changed: Scorecard = PROPOSED_CARD) -> DataFrame:
     """How many scorecard rows and members would move between grades if ``changed`` replaced ``card``. Nothing is published."""
     return SC.grade_changes(_scorecard(spark, root, card, changed))

@@ -204,3 +204,26 @@ def test_hot_member_joins_as_a_few_combinations(spark):
     out = SC.expand(sc.scores)
     assert out.count() == 20002
     assert out.where(F.col("member_id") == "best").count() == 20001
+
+
+def test_rule_power_matches_all_pairs(spark, data_dir):
+    from creditlake.functions.rules import POINT_COLUMNS
+    from creditlake.operators import scorecard
+    from creditlake.plans import jobs
+    for folder in ("sf0.001", "odd"):
+        root = f"{data_dir}/{folder}"
+        feeds = [jobs.cleaned(spark, root, s) for s in (jobs.PAYMENTS, jobs.DEFAULTERS, jobs.LOANS, jobs.ACCOUNTS)]
+        points = {r.loan_id: r for r in scorecard.loan_level_points(*feeds).where("usable").collect()}
+        scores = {r.loan_id: r.loan_score for r in jobs.loan_level_scorecard(spark, root).collect()}
+        repaid, lost = [], []
+        for loan, r in points.items():
+            status = (r.loan_status or "").strip(" ").lower().removeprefix("outside credit policy. status:")
+            values = {**{c: r[c] for c in POINT_COLUMNS}, "loan_score": scores[loan]}
+            (repaid if status == "fully paid" else lost if status in ("charged off", "default") else []).append(values)
+        rows = jobs.scorecard_rule_power(spark, root).collect()
+        assert {r.rule for r in rows} == {*POINT_COLUMNS, "loan_score"} and len(rows) == 12 and repaid and lost
+        for r in rows:
+            a, b = ([v[r.rule] for v in kind if v[r.rule] is not None] for kind in (repaid, lost))
+            won = sum((x > y) + (x == y) / 2 for x in a for y in b)
+            assert (r.repaid, r.lost) == (len(a), len(b))
+            assert r.power == (pytest.approx(won / len(a) / len(b)) if a and b else None)
