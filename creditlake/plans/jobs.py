@@ -244,7 +244,7 @@ def catalog_row_counts(spark: SparkSession, root: str, db: str = SCORE_DB,
 
 
 def daily_lending_run(spark: SparkSession, root: str, at=None, db: str = SCORE_DB,
-                      store_root: str | None = None) -> DataFrame:
+                      store_root: str | None = None, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """The daily job: load the six feeds, register them, publish the customer reports and the scorecard.
 
     The four tables are made from the registered tables, of the rows of load time ``at``
@@ -261,7 +261,7 @@ def daily_lending_run(spark: SparkSession, root: str, at=None, db: str = SCORE_D
         "customers_by_place": CU.customers_by_place(feeds["customers"]),
         "premium_customers_by_age": CU.premium_by_age(feeds["customers"]),
         "customer_premium_details": CU.premium_share(feeds["customers"]),
-        "customers_loan_score": SC.score_loans(feeds["customers"], feeds["payments"], feeds["defaulters"], feeds["loans"], feeds["accounts"]),
+        "customers_loan_score": SC.score_loans(feeds["customers"], feeds["payments"], feeds["defaulters"], feeds["loans"], feeds["accounts"], card),
     }
     for name, df in results.items():
         CAT.publish_table(spark, df, name, f"{store}/published/{name}", db)
@@ -614,12 +614,12 @@ def review_sample_by_grade(spark: SparkSession, root: str, k: int = 100,
 
 
 def publish_results_rerun(spark: SparkSession, root: str, db: str = SCORE_DB,
-                          store_root: str | None = None, runs: int = 1) -> DataFrame:
+                          store_root: str | None = None, runs: int = 1, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Publish premium share and scorecard; re-running replaces, never mixes."""
     store = _store(spark, store_root)
     results = {
         "customer_premium_details": CU.premium_share(cleaned(spark, root, CUSTOMERS)),
-        "customers_loan_score": scorecard_rows(spark, root),
+        "customers_loan_score": scorecard_rows(spark, root, card),
     }
     for _ in range(runs):
         for name, df in results.items():
