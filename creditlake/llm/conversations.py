@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -54,35 +53,44 @@ def _edits(code: str, state: int) -> Iterator[tuple[str, int, int]]:
         yield "R", REROLE + extra, NEXT[state]
 
 
-@lru_cache(None)
-def _before(code: str, after: Costs) -> tuple[Costs, int]:
-    """Costs before a turn, by those after it: less their minimum, and that minimum."""
-    costs = _with_inserts(tuple(min(cost + after[to] for _, cost, to in _edits(code, state)) for state in range(4)))
-    return tuple(c - min(costs) for c in costs), min(costs)
+class Before(dict):
+    """(code, costs after a turn) -> costs before it, less their minimum, and that minimum; remembered for a task."""
 
+    def __missing__(self, key: tuple[str, Costs]) -> tuple[Costs, int]:
+        code, after = key
+        costs = _with_inserts(tuple(min(cost + after[to] for _, cost, to in _edits(code, state)) for state in range(4)))
+        self[key] = found = tuple(c - min(costs) for c in costs), min(costs)
+        return found
 
-@lru_cache(None)
-def _step(code: str, after: Costs, state: int) -> tuple[str, int, int]:
-    """The least initials of the cheapest edits up to and including a turn, their cost and the state after it."""
-    before, low = _before(code, after)
-    initials, paid = "", 0
-    while True:
-        ways = {initial: (cost, to) for initial, cost, to in _edits(code, state) if cost + after[to] == before[state] + low}
-        if "D" not in ways and INSERT + before[NEXT[state]] == before[state]:
+
+class Steps(dict):
+    """(code, costs after a turn, state) -> least initials of the cheapest edits up to and including it, their cost, the state after it."""
+
+    def __missing__(self, key: tuple[str, Costs, int]) -> tuple[str, int, int]:
+        code, after, state = key
+        before, low = Before()[code, after]
+        initials, paid = "", 0
+        while True:
+            ways = {initial: (cost, to) for initial, cost, to in _edits(code, state) if cost + after[to] == before[state] + low}
+            if "D" in ways or INSERT + before[NEXT[state]] != before[state]:
+                break
             initials, paid, state = initials + "I", paid + INSERT, NEXT[state]
-            continue
         initial = min(ways)
-        return initials + initial, paid + ways[initial][0], ways[initial][1]
+        self[key] = found = initials + initial, paid + ways[initial][0], ways[initial][1]
+        return found
+
+
+BEFORE, STEPS = Before(), Steps()
 
 
 def trace(codes: str, end: Costs, state: int, last: bool) -> tuple[str, int, int, Costs]:
     """Edits of a chunk entered in ``state``: initials, cost, the state at its end, and the costs before it."""
     after = [end]
     for code in reversed(codes):
-        after.append(_before(code, after[-1])[0])
+        after.append(BEFORE[code, after[-1]][0])
     start, initials, cost = after.pop(), [], 0
     for code in codes:
-        text, paid, state = _step(code, after.pop(), state)
+        text, paid, state = STEPS[code, after.pop(), state]
         initials.append(text)
         cost += paid
     while last and state in (1, 2):
