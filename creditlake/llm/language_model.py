@@ -1,23 +1,23 @@
 """Score texts with a hashed maximum-entropy language model, and with a unigram baseline.
 
-The probability of a word is factored into that of its class, given the words before it,
-and that of the word within its class. A softmax gives the class. Its features are the
-classes of the last words, alone, as pairs, and as pairs that skip a word, hashed into one
-table of weights. Within a class, words keep their relative frequency, and words that the
-corpus has not shown share the weight that words seen once have (Good-Turing).
-
-Classes follow from a word's ending, so a new word has one too. The corpus is read once for
-counts: of every word, and of every class after every three classes. The second table is
-small however large the corpus, and holds all that the gradient of the softmax depends on.
-Each training step sums the gradient over its parts. In scoring, frequent words are looked
-up in memory and all others joined.
+The probability of a word is factored into that of its class, that of its part of the class,
+and that of the word within the part. Softmaxes give the first two. Their features are the
+word before and, skipping that one, the word before it, both hashed into tables of weights.
+Within a part, words keep their relative frequency. Words that the corpus has not shown count
+as one word more. Its probability is, summed over the classes, the share of tokens that are
+words seen once (Good-Turing).
+
+Classes follow from a word's ending, parts from its hash. Texts are turned into word numbers once. Each training step sums the gradient, which is the observed
+less the expected count of every feature and outcome, over all training tokens: tasks add up
+their own tokens, and the sums are added block by block. The tables of weights grow with the
+corpus as far as ``max_bits`` allows, since every task holds them. In scoring, frequent words
+are looked up in memory and all others joined.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,196 +29,245 @@ from pyspark.sql import functions as F
 
 from .common import read_table, saved
 
-CLASSES = 32
-BUCKETS = 1 << 13
-END = None
+#: Classes, and parts of each class. A word's number ends in its part and class, 4 bits each.
+WIDTH = 16
+END = 0
+#: How many occurrences of a feature it takes to count as much as the prior: the word before, the one before that.
+PRIORS = (10.0, 60.0)
+BLOCK = 4096
+SLOTS = 1 << 20
 
 
-class Vocabulary(dict):
-    """Token -> number within a task, with the hash and class of each; END has class 0."""
-
-    def __init__(self):
-        super().__init__()
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.hashes, self.classes = array("q", [0]), array("b", [0])
-        self[END] = 0
+class WordNumbers(dict):
+    """Word -> number: a hash whose last four bits are the word's class (1 and up)."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = k = len(self.hashes)
-        self.hashes.append(xxhash.xxh3_64_intdigest(word) - (1 << 63))
-        self.classes.append(1 + zlib.crc32(word[-3:]) % (CLASSES - 1))
-        return k
-
-
-def _tokens(texts, vocabulary: Vocabulary, limit: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all tokens of the texts, END after each text, and the count for each text."""
-    if len(vocabulary) > limit:
-        vocabulary.reset()
-    split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    flat = np.fromiter((vocabulary[w] for s in split for w in (*s, END)), np.int64, sum(map(len, split)) + len(split))
-    return flat, np.array([len(s) + 1 for s in split])
-
-
-def _contexts(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A number for the three classes before each token, the nearest last; a text starts after ENDs."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = np.zeros(len(classes), np.int64)
-    for back in (3, 2, 1):
-        before = np.concatenate([np.zeros(back, np.int64), classes])[:len(classes)]
-        out = out * CLASSES + np.where(place >= back, before, 0)
-    return out
+        number = xxhash.xxh3_64_intdigest(word) & ~(WIDTH - 1) | 1 + zlib.crc32(word[-3:]) % (WIDTH - 1)
+        self[word] = number
+        return number
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """key, class and n: of each word by its hash (class 0 and up), and of each context and class (class -1)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, follows = Vocabulary(), np.zeros(CLASSES ** 4, np.int64)
-        words = np.zeros(0, np.int64)
-        rows = lambda key, kind, n: pa.RecordBatch.from_arrays(
-            [pa.array(key, pa.int64()), pa.array(kind, pa.int32()), pa.array(n, pa.int64())], names=["key", "class", "n"])
-
-        def flush():
-            seen = np.flatnonzero(words)
-            return rows(np.array(vocabulary.hashes)[seen], np.array(vocabulary.classes)[seen].astype(np.int32), words[seen])
-
+def numbered(docs: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """doc_id, held_out and the numbers of each text's words and its end, as 64-bit integers."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                if len(vocabulary) > 1_000_000:
-                    yield flush()
-                    words = np.zeros(0, np.int64)
-                flat, lengths = _tokens(batch["text"].slice(at, 500).to_pylist(), vocabulary)
-                found = np.bincount(flat, minlength=len(words))
-                found[:len(words)] += words
-                words = found
-                classes = np.array(vocabulary.classes)[flat].astype(np.int64)
-                np.add(follows, np.bincount(_contexts(classes, lengths) * CLASSES + classes, minlength=len(follows)), out=follows)
-        yield flush()
-        seen = np.flatnonzero(follows)
-        yield rows(seen, np.full(len(seen), -1, np.int32), follows[seen])
+                part = batch.slice(at, 500)
+                if len(numbers) > limit:
+                    numbers.clear()
+                texts = [(t or "").encode("utf-8", "replace").lower().split() for t in part["text"].to_pylist()]
+                tokens = [np.fromiter(map(numbers.__getitem__, t), np.uint64, len(t)).tobytes() + bytes(8) for t in texts]
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "held_out": part["held_out"], "tokens": pa.array(tokens, pa.binary())})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(number, f"doc_id {kind}, held_out boolean, tokens binary")
 
-    counts = docs.select("text").mapInArrow(count, "key long, class int, n long")
-    return counts.groupBy("key", "class").agg(F.sum("n").alias("n"))
 
+def _batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            part = batch.slice(at, rows)
+            yield part, np.frombuffer(b"".join(part["tokens"].to_pylist()), np.uint64)
 
-def _features(contexts: np.ndarray) -> np.ndarray:
-    """The weight rows of each context: single classes, neighbours, and pairs that skip one."""
-    one, two, three = contexts % CLASSES, contexts // CLASSES % CLASSES, contexts // CLASSES ** 2
-    keys = (one, two + 100, three + 200, one * CLASSES + two + 10_000, one * CLASSES + three + 20_000, two * CLASSES + three + 30_000)
-    return np.stack([np.full_like(one, 0), *(1 + (k * 2654435761 >> 7) % (BUCKETS - 1) for k in keys)])
 
+def count_words(tokens: DataFrame, flush: int = 2_000_000) -> DataFrame:
+    """key (the word's number) and n, for every word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted():
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+
+        held, size = [], 0
+        for _, flat in _batches(batches):
+            held.append(flat)
+            size += len(flat)
+            if size > flush:
+                yield counted()
+                held, size = [], 0
+        if held:
+            yield counted()
+
+    return tokens.select("tokens").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _steps(flat: np.ndarray, bits: int, size: int = 8192) -> Iterator[tuple[slice, list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]]]:
+    """For each run of tokens and both softmaxes: the prior's row, the outcome, and the weight row of each feature."""
+    before = np.concatenate([np.zeros(1, np.uint64), flat[:-1]])
+    skipped = np.where(before == END, np.uint64(END), np.concatenate([np.zeros(1, np.uint64), before[:-1]]))
+    for at in range(0, len(flat), size):
+        run = slice(at, at + size)
+        kind, part = ((flat[run] >> np.uint64(s) & np.uint64(WIDTH - 1)).astype(np.int64) for s in (0, 4))
+        out = []
+        for prior, outcome in ((np.zeros_like(kind), kind), (kind + 1, part)):
+            salt = (prior + 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+            rows = [((word[run] + salt) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64) for word in (before, skipped)]
+            out.append((prior, outcome, rows))
+        yield run, out
+
+
+def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    scores = prior[at]
+    for table, row in zip(weights, rows):
+        scores += table[row]
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.ones(WIDTH, np.float32))[:, None]
+    return scores
+
+
+def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Observed and expected counts (last but one axis) of each outcome, for every feature's weight row.
+
+    There are as many partial sums as the cluster has cores, whatever the corpus.
+    """
+    spark, shape = tokens.sparkSession, (*weights.shape[:2], 2, WIDTH)
+    model = spark.sparkContext.broadcast((prior, weights))
+    bits = int(weights.shape[1]).bit_length() - 1
+    packed = lambda sums: pa.RecordBatch.from_pydict(
+        {"block": pa.array(list(sums), pa.int32()), "sums": pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())})
+
+    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prior, weights = model.value
+        sums = np.zeros(shape)
+        for _, flat in _batches(batches):
+            for _, softmaxes in _steps(flat, bits):
+                for at, outcome, rows in softmaxes:
+                    expected = _softmax(prior, weights, at, rows)
+                    for table, row in zip(sums, rows):
+                        np.add.at(table.reshape(-1), row * 2 * WIDTH + outcome, 1.0)
+                        order = np.argsort(row)
+                        row = row[order]
+                        first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+                        table[row[first], 1] += np.add.reduceat(expected[order], first)
+        for k, block in enumerate(sums.reshape(-1, min(BLOCK, shape[1]) * 2 * WIDTH)):
+            yield packed({k: block})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, s in zip(batch["block"].to_pylist(), batch["sums"]):
+                total[k] = total.get(k, 0.0) + np.frombuffer(s.as_buffer(), np.float32).astype(float)
+        yield packed(total)
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features].sum(axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    cores = spark.sparkContext.defaultParallelism
+    parts = tokens.select("tokens").coalesce(cores).mapInArrow(gradient, "block int, sums binary")
+    blocks = parts.repartition(cores, "block").mapInArrow(add_up, "block int, sums binary").collect()
+    model.unpersist()
+    return np.concatenate([np.frombuffer(b.sums, np.float32) for b in sorted(blocks, key=lambda b: b.block)]).reshape(shape)
 
 
-def fit_classes(follows: DataFrame, steps: int, rate: float) -> np.ndarray:
-    """Weights of the class softmax, by gradient steps (Adam) over all contexts (key, n).
+def fit_weights(tokens: DataFrame, prior: np.ndarray, bits: int, updates: int, rate: float) -> np.ndarray:
+    """Weights of both features, after ``updates`` steps along the gradient over all tokens.
 
-    There are at most CLASSES ** 4 rows, in a few parts; each part returns one gradient.
+    A step moves each weight by ``rate`` towards the value at which observed and expected
+    counts agree, given the other weights. The prior adds occurrences that agree with weight 0.
     """
-    total = follows.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    weights = np.zeros((BUCKETS, CLASSES))
-
-    def gradient_of(weights: np.ndarray):
-        def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [(b["key"].to_numpy(), b["n"].to_numpy()) for b in batches]
-            if not parts:
-                return
-            key, n = (np.concatenate(x) for x in zip(*parts))
-            contexts, at = np.unique(key // CLASSES, return_inverse=True)
-            seen = np.bincount(at * CLASSES + key % CLASSES, n / total, len(contexts) * CLASSES).reshape(-1, CLASSES)
-            features = _features(contexts)
-            off = np.exp(_log_softmax(weights, features)) * seen.sum(axis=1, keepdims=True) - seen
-            cells = features[:, :, None] * CLASSES + np.arange(CLASSES)
-            out = np.bincount(cells.ravel(), np.broadcast_to(off, cells.shape).ravel(), BUCKETS * CLASSES)
-            yield pa.RecordBatch.from_pydict({"sum": [out.astype(np.float32).tobytes()]})
-
-        return gradient
-
-    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        parts = follows.mapInArrow(gradient_of(weights), "sum binary").collect()
-        g = sum((np.frombuffer(p[0], np.float32).reshape(weights.shape) for p in parts), np.zeros_like(weights))
-        mean, spread = 0.9 * mean + 0.1 * g, 0.99 * spread + 0.01 * g * g
-        weights = weights - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
+    weights = np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
+    for _ in range(updates):
+        sums = gradient_sums(tokens, prior, weights)
+        for table, seen, strength in zip(weights, sums, PRIORS):
+            plain = seen[:, 1] / np.exp(table)
+            added = strength * plain / np.maximum(plain.sum(axis=1, keepdims=True), 1e-9) + 1e-9
+            table += rate * (np.log((seen[:, 0] + added) / (plain + added)) - table)
     return weights
 
 
-def _score_tasks(model):
-    """Score what is in memory: classes and frequent words; list the other words by hash."""
+def _score_tasks(model, bits: int):
+    """Score what is in memory: classes, parts and frequent words; list the other words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, table, known, _ = model.value
-        vocabulary, row = Vocabulary(), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                flat, lengths = _tokens(part["text"].to_pylist(), vocabulary)
-                own, kind = np.array(vocabulary.hashes), np.array(vocabulary.classes).astype(np.int64)
-                place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                n = np.where(hashes[place] == own, counts[place], 0)
-                classes, doc = kind[flat], np.repeat(np.arange(len(part)), lengths)
-                seen = n[flat] > 0
-                add = lambda values, which: np.bincount(doc[which], values[which], minlength=len(part))
-                tokens = n[flat].astype(float)
-                score = add(table[_contexts(classes, lengths) * CLASSES + classes].astype(float), slice(None))
-                with np.errstate(divide="ignore"):
-                    score += add(np.log10(tokens) + known[classes], seen)
-                rare, times = np.unique(doc[~seen] * len(own) + flat[~seen], return_counts=True)
-                words = rare % len(own)
-                each = pa.StructArray.from_arrays([pa.array(own[words]), pa.array(kind[words].astype(np.int32)), pa.array(times)], ["key", "class", "times"])
-                ends = np.searchsorted(rare // len(own), np.arange(len(part) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "row": pa.array(np.arange(row, row + len(part))), "doc_id": part["doc_id"], "held_out": part["held_out"],
-                    "n_tokens": pa.array(lengths.astype(np.int64)), "n_known": pa.array(add(np.ones(len(flat)), seen).astype(np.int64)),
-                    "base": pa.array(add(np.log10(tokens + 0.5), seen)), "score": pa.array(score),
-                    "rare": pa.ListArray.from_arrays(ends, each)})
-                row += len(part)
+        keys, counts, prior, weights, new, known, inside = model.value
+        row = TaskContext.get().partitionId() << 40
+        for part, flat in _batches(batches):
+            within, unseen = np.empty(len(flat), np.float32), np.empty(len(flat), np.float32)
+            for run, softmaxes in _steps(flat, bits):
+                classes, parts = (_softmax(prior, weights, at, rows) for at, _, rows in softmaxes)
+                each, (kind, place) = np.arange(len(classes)), (outcome for _, outcome, _ in softmaxes)
+                within[run] = np.log10(classes[each, kind]) + np.log10(parts[each, place])
+                unseen[run] = np.log10(classes @ new)
+            slot = (flat >> np.uint64(8) & np.uint64(SLOTS - 1)).astype(np.int64)
+            seen = (keys[slot] == flat) & (counts[slot] > 0)
+            ends = np.flatnonzero(flat == END) + 1
+            lengths = np.diff(ends, prepend=0)
+            doc = np.repeat(np.arange(len(part)), lengths)
+            add = lambda values, which: np.bincount(doc[which], values, minlength=len(part)).astype(float)
+            n = counts[slot[seen]].astype(float)
+            leaf = (flat[seen] & np.uint64(WIDTH * WIDTH - 1)).astype(np.int64)
+            rare = np.concatenate([[0], np.cumsum(~seen)[ends - 1]]).astype(np.int32)
+            words = pa.StructArray.from_arrays([pa.array(flat[~seen].view(np.int64)), pa.array(within[~seen]), pa.array(unseen[~seen])], ["key", "within", "unseen"])
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array(np.arange(row, row + len(part))), "doc_id": part["doc_id"], "held_out": part["held_out"],
+                "n_tokens": pa.array(lengths.astype(np.int64)), "n_known": pa.array(add(None, seen).astype(np.int64)),
+                "base": pa.array(add(np.log10(n + 0.5), seen)),
+                "score": pa.array(add(within[seen] + np.log10(n) + known[leaf % WIDTH] - inside[leaf], seen)),
+                "rare": pa.ListArray.from_arrays(rare, words)})
+            row += len(part)
 
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, steps: int = 16, rate: float = 0.4) -> DataFrame:
+def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table in memory of at most ``most`` frequent words: their numbers and counts, by slot.
+
+    Of words that share a slot, the most frequent one stays.
+    """
+    level = F.floor(8 * F.log2("n"))
+    found, least = 0, None
+    for r in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        found += r["count"]
+        if found > most:
+            break
+        least = r["level"]
+    keys, counts = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
+    if least is not None:
+        top = words.where(level >= least).toPandas().sort_values(["n", "key"])
+        number = top["key"].to_numpy(np.int64).view(np.uint64)
+        slot = (number >> np.uint64(8) & np.uint64(SLOTS - 1)).astype(np.int64)
+        keys[slot], counts[slot] = number, top["n"]
+    return keys, counts
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, updates: int = 2, rate: float = 0.7, max_bits: int = 17) -> DataFrame:
     """One row per document with its log10 probabilities, learning from the rows that aren't ``held_out``.
 
     Words are lower-cased (A-Z) and separated by ASCII white space; each text ends with one
     more token, which is all that a NULL or empty text has. ``base_score`` is that of
     add-one-half smoothed word frequencies, ``score`` the model's, and ``n_known`` counts the
-    tokens that the training rows hold. ``frequent`` words are looked up in memory. Repeated
-    rows are scored, and learnt from, one by one. Words are told apart by 64-bit hashes.
+    tokens that the training rows hold. At most ``frequent`` words are looked up in memory, and
+    each feature has at most ``2 ** max_bits`` rows of 16 weights. Repeated rows are scored, and
+    learnt from, one by one. Words are told apart by 60 bits of a hash. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = saved(count_tokens(docs.where("NOT held_out")), "token-counts")
-    words = counts.where("class >= 0")
-    weights = fit_classes(saved(counts.where("class = -1").select("key", "n").repartition(8, F.floor(F.col("key") / CLASSES)), "contexts"), steps, rate)
-
-    total, once = np.zeros(CLASSES), np.zeros(CLASSES)
-    distinct = 0
-    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.sum((F.col("n") == 1).cast("long")).alias("once"), F.count(F.lit(1)).alias("distinct")).collect():
-        total[r["class"]], once[r["class"]], distinct = r["n"], r["once"], distinct + r["distinct"]
-    new = (once + 0.5) / (total + 1)
-    new[total == 0] = 1.0
-    known, unknown = np.log10(np.maximum(1 - new, 1e-300) / np.maximum(total, 1)), np.log10(new)
-    top = words.orderBy(F.desc("n"), "key").limit(frequent).select("key", "n").toPandas().sort_values("key")
-    top = top if len(top) else top.assign(key=[], n=[]).reindex([0]).fillna(0)
-    table = (_log_softmax(weights, _features(np.arange(CLASSES ** 3))) / math.log(10)).astype(np.float32).ravel()
-    model = docs.sparkSession.sparkContext.broadcast((top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64), table, known, unknown))
+    tokens = saved(numbered(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "tokens")
+    training = tokens.where("NOT held_out")
+    words = saved(count_words(training), "token-counts")
+
+    leaves, once, distinct = np.zeros(WIDTH * WIDTH), np.zeros(WIDTH), 0
+    for r in words.groupBy(F.expr(f"key & {WIDTH * WIDTH - 1}").alias("leaf")).agg(
+            F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count(F.lit(1)).alias("distinct")).collect():
+        leaves[r.leaf] = r.n
+        once[r.leaf % WIDTH] += r.once
+        distinct += r.distinct
+    parts = leaves.reshape(WIDTH, WIDTH).T
+    total = parts.sum(axis=1)
+    new = np.where(total > 0, (once + 0.5) / (total + 1), 1.0)
+    known = np.log10(np.maximum(1 - new, 1e-300))
+    shares = np.vstack([total, parts]) + 0.1
+    prior = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+    inside = np.log10(np.maximum(leaves, 1))
+    all_tokens = int(total.sum())
+    bits = min(max_bits, max(8, (all_tokens // 16).bit_length()))
+    weights = fit_weights(training, prior, bits, updates, rate) if all_tokens else np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
 
+    model = docs.sparkSession.sparkContext.broadcast((*frequent_words(words, frequent), prior, weights, new, known, inside))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = saved(docs.mapInArrow(_score_tasks(model), (
+    scored = saved(tokens.mapInArrow(_score_tasks(model, bits), (
         f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, "
-        "rare array<struct<key:long,class:int,times:long>>")), "scored")
-    rare = scored.select("row", F.inline("rare")).join(words.select("key", "n"), "key", "left")
-    of = lambda values: F.get(F.array(*map(F.lit, values.tolist())), F.col("class"))
-    each = F.when(F.col("n").isNull(), of(unknown)).otherwise(F.log10("n") + of(known))
+        "rare array<struct<key:long,within:float,unseen:float>>")), "scored")
+    rare = scored.select("row", F.inline("rare")).join(words, "key", "left")
+    of = lambda values, width: F.get(F.array(*map(F.lit, values.tolist())), F.expr(f"int(key & {width - 1})"))
+    each = F.when(F.col("n").isNull(), F.col("unseen")).otherwise(
+        F.col("within") + F.log10("n") + of(known, WIDTH) - of(inside, WIDTH * WIDTH))
     rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"), F.sum(F.col("times") * each).alias("more"))
-    all_tokens = int(total.sum())
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"), F.sum(each).alias("more"))
     per_token = math.log10(all_tokens + 0.5 * (distinct + 1))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return scored.join(rare, "row", "left").select(

@@ -277,6 +277,27 @@ def test_language_model_matches_word_counts_and_beats_them(spark, docs, texts):
     assert language_model.score_texts(empty(spark), held).count() == 0
 
 
+def test_language_model_learns_which_words_follow(spark):
+    pairs = [("red", "apple"), ("blue", "sky"), ("green", "leaf"), ("white", "snow")]
+    texts = [" ".join(w for j in range(40) for w in pairs[(k * 7 + j * j + j // 3) % 4]) for k in range(60)]
+    swapped = " ".join(w for j in range(40) for w in (pairs[j % 4][0], pairs[(j + 1) % 4][1]))
+    rows = spark.createDataFrame([*enumerate(texts), (1001, texts[1]), (1002, swapped), (1003, "unseen words only")], "doc_id long, text string")
+    for frequent in (0, 1000):
+        got = {r.doc_id: r for r in language_model.score_texts(rows, F.col("doc_id") > 1000, frequent=frequent).collect()}
+        assert got[1001].score > 0.8 * got[1001].base_score
+        assert got[1002].score < got[1001].score - 20
+        assert got[1003].n_known == 1 and got[1003].score < 0
+
+
+def test_language_model_probabilities_stay_below_one(spark):
+    known = [prose(k, 30) for k in range(20)] + WORDS[:10]
+    words = sorted({w for t in known for w in t.lower().split()})
+    rows = [*enumerate(known), *((100 + k, w) for k, w in enumerate(["", "neverseenbefore", *words]))]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).where("held_out").collect()
+    assert len(got) == len(words) + 2
+    assert 0.1 < sum(10 ** r.score for r in got) <= 1 + 1e-5
+
+
 def test_packing_is_a_round_trip(spark, docs, texts):
     pieces = packing.pack_documents(docs.repartition(5), size=256, open_windows=4, group=2).toPandas()
     with open(packing.default_tokenizer(), encoding="utf-8") as file:
