@@ -115,12 +115,12 @@ def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray, rows: list[
     return scores
 
 
-def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Observed and expected counts (last but one axis) of each outcome, for every feature's weight row.
+def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray, feature: int) -> np.ndarray:
+    """Observed and expected counts (second axis) of each outcome, for every weight row of one feature.
 
     There are as many partial sums as the cluster has cores, whatever the corpus.
     """
-    spark, shape = tokens.sparkSession, (*weights.shape[:2], 2, WIDTH)
+    spark, shape = tokens.sparkSession, (weights.shape[1], 2, WIDTH)
     model = spark.sparkContext.broadcast((prior, weights))
     bits = int(weights.shape[1]).bit_length() - 1
     packed = lambda sums: pa.RecordBatch.from_pydict(
@@ -133,13 +133,12 @@ def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray) ->
             for _, softmaxes in _steps(flat, bits):
                 for at, outcome, rows in softmaxes:
                     expected = _softmax(prior, weights, at, rows)
-                    for table, row in zip(sums, rows):
-                        np.add.at(table.reshape(-1), row * 2 * WIDTH + outcome, 1.0)
-                        order = np.argsort(row)
-                        row = row[order]
-                        first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-                        table[row[first], 1] += np.add.reduceat(expected[order], first)
-        for k, block in enumerate(sums.reshape(-1, min(BLOCK, shape[1]) * 2 * WIDTH)):
+                    np.add.at(sums.reshape(-1), rows[feature] * 2 * WIDTH + outcome, 1.0)
+                    order = np.argsort(rows[feature])
+                    row = rows[feature][order]
+                    first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+                    sums[row[first], 1] += np.add.reduceat(expected[order], first)
+        for k, block in enumerate(sums.reshape(-1, min(BLOCK, shape[0]) * 2 * WIDTH)):
             yield packed({k: block})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,19 +155,19 @@ def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray) ->
     return np.concatenate([np.frombuffer(b.sums, np.float32) for b in sorted(blocks, key=lambda b: b.block)]).reshape(shape)
 
 
-def fit_weights(tokens: DataFrame, prior: np.ndarray, bits: int, updates: int, rate: float) -> np.ndarray:
-    """Weights of both features, after ``updates`` steps along the gradient over all tokens.
+def fit_weights(tokens: DataFrame, prior: np.ndarray, bits: int, sweeps: int, rate: float) -> np.ndarray:
+    """Weights of the features, after ``sweeps`` steps for each along its gradient over all tokens.
 
-    A step moves each weight by ``rate`` towards the value at which observed and expected
-    counts agree, given the other weights. The prior adds occurrences that agree with weight 0.
+    A step moves the weights of one feature by ``rate`` towards the values at which observed and
+    expected counts agree, given the other weights. The prior adds occurrences that agree with weight 0.
     """
     weights = np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
-    for _ in range(updates):
-        sums = gradient_sums(tokens, prior, weights)
-        for table, seen, strength in zip(weights, sums, PRIORS):
-            plain = seen[:, 1] / np.exp(table)
+    for _ in range(sweeps):
+        for feature, (table, strength) in enumerate(zip(weights, PRIORS)):
+            observed, expected = gradient_sums(tokens, prior, weights, feature).transpose(1, 0, 2)
+            plain = expected / np.exp(table)
             added = strength * plain / np.maximum(plain.sum(axis=1, keepdims=True), 1e-9) + 1e-9
-            table += rate * (np.log((seen[:, 0] + added) / (plain + added)) - table)
+            table += rate * (np.log((observed + added) / (plain + added)) - table)
     return weights
 
 
@@ -226,7 +225,7 @@ def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return keys, counts
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, updates: int = 2, rate: float = 0.7, max_bits: int = 17) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, sweeps: int = 1, rate: float = 0.8, max_bits: int = 17) -> DataFrame:
     """One row per document with its log10 probabilities, learning from the rows that aren't ``held_out``.
 
     Words are lower-cased (A-Z) and separated by ASCII white space; each text ends with one
@@ -255,7 +254,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, upda
     inside = np.log10(np.maximum(leaves, 1))
     all_tokens = int(total.sum())
     bits = min(max_bits, max(8, (all_tokens // 16).bit_length()))
-    weights = fit_weights(training, prior, bits, updates, rate) if all_tokens else np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
+    weights = fit_weights(training, prior, bits, sweeps, rate) if all_tokens else np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
 
     model = docs.sparkSession.sparkContext.broadcast((*frequent_words(words, frequent), prior, weights, new, known, inside))
     kind = docs.schema["doc_id"].dataType.simpleString()
