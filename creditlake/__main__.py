@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--at", help="load time, e.g. '2027-01-05 02:00:00'")
     run.add_argument("--store-root", help="folder of the cleaned stores and published tables")
     run.add_argument("--run-date", type=dt.date.fromisoformat, help="day of the run, e.g. 2027-01-05")
+    run.add_argument("--cutoff", type=dt.date.fromisoformat, help="purge borrowers whose loans had all closed by this day")
+    run.add_argument("--db", help="database of the registered tables")
     run.add_argument("--statement", help="SQL over the cleaned feeds: customers, accounts, loans, payments, defaulters, investors")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -46,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     job = getattr(jobs, args.job)
-    given = {k: v for k in ("at", "store_root", "run_date", "statement") if (v := getattr(args, k)) is not None}
+    given = {k: v for k in ("at", "store_root", "run_date", "cutoff", "db", "statement") if (v := getattr(args, k)) is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     if args.job == "query_feeds" and "statement" not in given:

@@ -35,7 +35,7 @@ from ..operators import scorecard as SC
 from ..session import new_work_dir
 from ..sources import catalog as CAT
 from ..sources.feeds import read_drops, read_feed, read_table
-from ..sources.store import feed_dir, path_exists, read_load, read_store
+from ..sources.store import path_exists, read_load, read_store, store_dir
 from . import pipeline as P
 
 SCORE_DB = "lending"
@@ -221,7 +221,7 @@ def previous_day_customer_drop(spark: SparkSession, root: str,
 def _filled_store(spark: SparkSession, root: str, store_root: str | None, at) -> str:
     """The cleaned store; the feeds are loaded into it if ``at`` is given or it lacks any."""
     store = _store(spark, store_root)
-    lacking = FEEDS if at else tuple(s for s in FEEDS if not path_exists(spark, feed_dir(store, s)))
+    lacking = FEEDS if at else tuple(s for s in FEEDS if not path_exists(spark, store_dir(spark, store, s)))
     P.clean_all(spark, root, store, _load_time(store_root, at), feeds=lacking)
     return store
 
@@ -268,6 +268,20 @@ def daily_lending_run(spark: SparkSession, root: str, at=None, db: str = SCORE_D
     return CAT.row_counts({name: CAT.read_catalog_table(spark, db, name) for name in results})
 
 
+def expired_borrower_purge(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2019, 12, 31), store_root: str | None = None,
+                           at=None, db: str | None = None) -> DataFrame:
+    """Remove the borrowers whose loans had all closed by ``cutoff`` from the six cleaned stores.
+
+    With ``db``, the tables registered there are pointed to the new stores. The replaced folders
+    still hold the removed rows until someone deletes them; ``sources.store.replaced_dirs`` lists them.
+    """
+    store = _filled_store(spark, root, store_root, at)
+    purged = P.purge_expired(spark, store, read_table(spark, root, "loan_states"), cutoff)
+    if db:
+        CAT.register_lending_tables(spark, db, store)
+    return purged
+
+
 def query_feeds(spark: SparkSession, root: str, statement: str) -> DataFrame:
     """The result of a SQL statement over the cleaned feeds, each a view named after its feed."""
     CAT.register_views({spec.feed: cleaned(spark, root, spec) for spec in FEEDS})

@@ -11,6 +11,11 @@ renamed into place, a single metadata operation. So:
   makes batch loads restartable without doubling rows;
 - earlier loads are never touched, and nothing is ever deleted.
 
+``rewrite_store`` replaces all loads of a feed at once, for example to remove
+persons. It writes them to a new folder ``<store>/<feed>.rewrite_<number>``.
+The newest such folder is the feed's store from then on; the older ones are
+left to whoever keeps the storage, see ``replaced_dirs``.
+
 The store of a feed is read with ``recursiveFileLookup`` over the feed
 folder, which unions all visible loads (appends accumulate, as in a plain
 append-only table).
@@ -20,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +48,25 @@ def load_dir(store_root: str, spec: FeedSpec | str, at) -> str:
     return f"{feed_dir(store_root, spec)}/load_{load_id(at)}"
 
 
+def _feed_dirs(spark: SparkSession, store_root: str, spec: FeedSpec) -> list[str]:
+    """The folders that have held a feed's loads, the present one last."""
+    first = feed_dir(store_root, spec)
+    names = list_names(spark, store_root)
+    rewritten = sorted(n for n in names if n.startswith(f"{spec.store}.rewrite_"))
+    held = [first] if spec.store in names or not rewritten else []
+    return held + [f"{store_root.rstrip('/')}/{n}" for n in rewritten]
+
+
+def store_dir(spark: SparkSession, store_root: str, spec: FeedSpec) -> str:
+    """The folder that holds a feed's loads now."""
+    return _feed_dirs(spark, store_root, spec)[-1]
+
+
+def replaced_dirs(spark: SparkSession, store_root: str, spec: FeedSpec) -> list[str]:
+    """Folders of a feed that rewrites have replaced. They can be deleted once no job reads them any more."""
+    return _feed_dirs(spark, store_root, spec)[:-1]
+
+
 class _Fs:
     """Hadoop file-system calls through the session's JVM (any URI scheme)."""
 
@@ -113,16 +138,47 @@ def write_load(spark: SparkSession, df: DataFrame, store_root: str, spec: FeedSp
 
     Returns the load folder and the rows written (None if it already existed).
     """
-    target = load_dir(store_root, spec, at)
+    target = f"{store_dir(spark, store_root, spec)}/load_{load_id(at)}"
     return target, commit_folder(spark, df, target)
 
 
 def read_store(spark: SparkSession, store_root: str, spec: FeedSpec) -> DataFrame:
     """Every load ever appended to a feed's store, with the cleaned schema."""
     return (spark.read.schema(spec.clean_schema).option("recursiveFileLookup", "true")
-            .parquet(feed_dir(store_root, spec)))
+            .parquet(store_dir(spark, store_root, spec)))
 
 
 def read_load(spark: SparkSession, store_root: str, spec: FeedSpec, at) -> DataFrame:
     """The rows of one load of a feed."""
-    return spark.read.schema(spec.clean_schema).parquet(load_dir(store_root, spec, at))
+    return spark.read.schema(spec.clean_schema).parquet(f"{store_dir(spark, store_root, spec)}/load_{load_id(at)}")
+
+
+def rewrite_store(spark: SparkSession, store_root: str, spec: FeedSpec, change: Callable[[DataFrame], DataFrame]) -> str:
+    """Replace a feed's store by ``change`` of its rows; returns the new folder.
+
+    ``change`` gets all rows, with the name of their load in the column ``load``, and keeps
+    that column. Every load stays, if only as an empty folder, so repeating it still adds
+    nothing. The new folder appears whole or not at all. Loads that arrive meanwhile would be
+    missing from it, so they make this fail, and it can be run again.
+    """
+    old = store_dir(spark, store_root, spec)
+    loads = lambda: {n for n in list_names(spark, old) if n.startswith("load_")}
+    before = loads()
+    rows = read_store(spark, store_root, spec).withColumn("load", F.regexp_extract("_metadata.file_path", r"/(load_\w+)/[^/]+$", 1))
+    number = int(old.rsplit(".rewrite_", 1)[1]) + 1 if ".rewrite_" in old.rsplit("/", 1)[1] else 1
+    target = f"{feed_dir(store_root, spec)}.rewrite_{number:06d}"
+    attempt = f"{store_root.rstrip('/')}/_attempt_{spec.store}_{uuid.uuid4().hex[:12]}"
+    # Rows of a load come together in files of a good size; a large load is split over several tasks.
+    together = spark.sql("SELECT /*+ REBALANCE(load) */ * FROM {rows}", rows=change(rows))
+    together.write.partitionBy("load").parquet(attempt)
+    fs = _Fs(spark, attempt)
+    for name in before:
+        if not fs.exists(f"{attempt}/load={name}"):
+            fs.mkdirs(f"{attempt}/{name}")
+        elif not fs.rename(f"{attempt}/load={name}", f"{attempt}/{name}"):
+            raise OSError(f"could not name {name} in {attempt}")
+    if loads() != before:
+        raise RuntimeError(f"{old} got new loads while it was rewritten; run this again")
+    if not rename_if_absent(spark, attempt, target):
+        raise OSError(f"could not move {attempt} to {target}")
+    return target
