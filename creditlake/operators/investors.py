@@ -120,47 +120,40 @@ def investor_exposure_by_vintage(stakes: DataFrame, loans: DataFrame) -> DataFra
         F.sum("loan_fund_amnt").alias("funded_total"))
 
 
-def coinvestment_groups(spark: SparkSession, stakes: DataFrame,
-                        checkpoint_every: int = 1) -> DataFrame:
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """One round of ``coinvestment_groups``: links (id, to) with id > to, moved to smaller ends within their group."""
+    both = links.unionByName(links.select(F.col("to").alias("id"), F.col("id").alias("to")))
+    smallest = both.groupBy("id").agg(F.least(F.min("to"), "id").alias("smallest"))
+    raised = both.where("to > id").join(smallest, "id").select(F.col("to").alias("id"), F.col("smallest").alias("to"))
+    first = raised.groupBy("id").agg(F.min("to").alias("first"))
+    return raised.join(first, "id").select(F.when(F.col("to") == F.col("first"), F.col("id")).otherwise(F.col("to")).alias("id"),
+                                           F.col("first").alias("to")).distinct()
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every investor has one link at most, to one that has none."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                         F.struct(F.col("to").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up > 1 OR (up = 1 AND down > 0)").isEmpty()
+
+
+def coinvestment_groups(spark: SparkSession, stakes: DataFrame) -> DataFrame:
     """Connected components of investors linked by co-funding a loan.
 
-    Label propagation on the bipartite investor-loan graph: every loan
-    takes the smallest label among its investors, every investor the
-    smallest label among its loans, until no label changes. Labels start as
-    the investor ids, so a component ends labelled with its smallest
-    investor id. Each round is two aggregations that combine on the map
-    side (a hot investor's loans reduce to one minimum per task), and the
-    labels are checkpointed to the shared checkpoint folder every round so
-    lineage stays short and a lost executor recomputes one round only.
-    Labels only ever decrease, so the rounds stop after at most about half
-    the graph's diameter; there is no round limit that could cut a
-    component short.
+    Each investor of a loan is linked to the loan's smallest investor, which says the same as
+    all pairs. In each round, an investor's larger neighbours move to its smallest one, and then
+    its smaller ones do. The groups end as stars around their smallest investors, after a number
+    of rounds that grows with the logarithm of the graph, not with the length of its chains.
+    Links are checkpointed to the shared folder every round, so a lost executor repeats one round.
     """
     from ..session import shared_dir
     shared_dir(spark)
-    edges = (stakes.where(F.col("investor_id").isNotNull() & F.col("loan_id").isNotNull())
-             .select("investor_id", "loan_id").distinct())
-    edges = edges.checkpoint()
-    investors = stakes.where(F.col("investor_id").isNotNull()).select("investor_id").distinct()
-    labels = investors.select("investor_id", F.col("investor_id").alias("label"))
-    round_no = 0
-    while True:
-        round_no += 1
-        loan_label = (edges.join(labels, "investor_id")
-                      .groupBy("loan_id").agg(F.min("label").alias("label")))
-        from_loans = (edges.join(loan_label, "loan_id")
-                      .groupBy("investor_id").agg(F.min("label").alias("cand")))
-        new = (labels.join(from_loans, "investor_id", "left")
-               .select("investor_id",
-                       F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label")))
-                       .alias("label"),
-                       (F.col("cand") < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("investor_id", "label")
-        if changed == 0:
-            break
+    investors = stakes.where("investor_id IS NOT NULL").select("investor_id").distinct()
+    held = stakes.where("investor_id IS NOT NULL AND loan_id IS NOT NULL").select("loan_id", F.col("investor_id").alias("id"))
+    links = held.join(held.groupBy("loan_id").agg(F.min("id").alias("to")), "loan_id").where("id > to").select("id", "to").distinct().checkpoint()
+    while not _is_settled(links):
+        links = _to_smallest(links).checkpoint()
+    labels = investors.join(links.withColumnRenamed("id", "investor_id"), "investor_id", "left").select(
+        "investor_id", F.coalesce("to", "investor_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "investor_id", F.col("label").alias("group_id"), "group_size")
+    return labels.join(sizes, "label").select("investor_id", F.col("label").alias("group_id"), "group_size")

@@ -191,3 +191,13 @@ def test_issue_month_needs_one_known_month(spark):
     df = spark.createDataFrame(rows, "loan_id string, issue_date date")
     got = {r.loan_id: r.issue_month for r in loan_issue_months(df).collect()}
     assert got == {"L1": dt.date(2020, 1, 1), "L2": None, "L3": None}
+
+
+def test_coinvestment_groups_follow_long_chains_and_odd_stakes(spark):
+    from creditlake.operators.investors import coinvestment_groups
+    chain = [(f"L{k}", f"I{k + d:04d}") for k in range(500) for d in (0, 1)]
+    odd = [("X", "alone"), ("X", "alone"), (None, "no loan"), (None, "no loan either"), ("L3", None)]
+    stakes = spark.createDataFrame(chain + odd, "loan_id string, investor_id string")
+    got = {r.investor_id: (r.group_id, r.group_size) for r in coinvestment_groups(spark, stakes).collect()}
+    assert got == {f"I{k:04d}": ("I0000", 501) for k in range(501)} | {n: (n, 1) for n in ("alone", "no loan", "no loan either")}
+    assert coinvestment_groups(spark, stakes.where("false")).count() == 0
