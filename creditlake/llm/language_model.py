@@ -106,11 +106,16 @@ def _steps(flat: np.ndarray, bits: int, size: int = 8192) -> Iterator[tuple[slic
         yield run, out
 
 
-def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    scores = prior[at]
-    for table, row in zip(weights, rows):
-        scores += table[row]
-    np.exp(scores, out=scores)
+def _factors(weights: np.ndarray) -> list[np.ndarray | None]:
+    """What each feature multiplies the outcomes' chances by; None for a feature without weights as yet."""
+    return [np.exp(table) if table.any() else None for table in weights]
+
+
+def _softmax(prior: np.ndarray, factors: list[np.ndarray | None], at: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    scores = prior.take(at, axis=0)
+    for table, row in zip(factors, rows):
+        if table is not None:
+            scores *= table.take(row, axis=0)
     scores /= (scores @ np.ones(WIDTH, np.float32))[:, None]
     return scores
 
@@ -118,26 +123,33 @@ def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray, rows: list[
 def gradient_sums(tokens: DataFrame, prior: np.ndarray, weights: np.ndarray, feature: int) -> np.ndarray:
     """Observed and expected counts (second axis) of each outcome, for every weight row of one feature.
 
-    There are as many partial sums as the cluster has cores, whatever the corpus.
+    There are as many partial sums as the cluster has cores, whatever the corpus. As long as no
+    feature has weights, what is expected follows from how often each row meets each prior.
     """
     spark, shape = tokens.sparkSession, (weights.shape[1], 2, WIDTH)
-    model = spark.sparkContext.broadcast((prior, weights))
+    model = spark.sparkContext.broadcast((prior, _factors(weights)))
     bits = int(weights.shape[1]).bit_length() - 1
     packed = lambda sums: pa.RecordBatch.from_pydict(
         {"block": pa.array(list(sums), pa.int32()), "sums": pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())})
 
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prior, weights = model.value
-        sums = np.zeros(shape)
+        prior, factors = model.value
+        weighted = any(table is not None for table in factors)
+        sums, met = np.zeros(shape), np.zeros((shape[0], len(prior)) if not weighted else 0)
         for _, flat in _batches(batches):
             for _, softmaxes in _steps(flat, bits):
                 for at, outcome, rows in softmaxes:
-                    expected = _softmax(prior, weights, at, rows)
                     np.add.at(sums.reshape(-1), rows[feature] * 2 * WIDTH + outcome, 1.0)
+                    if not weighted:
+                        np.add.at(met.reshape(-1), rows[feature] * len(prior) + at, 1.0)
+                        continue
                     order = np.argsort(rows[feature])
-                    row = rows[feature][order]
-                    first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-                    sums[row[first], 1] += np.add.reduceat(expected[order], first)
+                    rows = [row[order] for row in rows]
+                    expected = _softmax(prior, factors, at[order], rows)
+                    first = np.flatnonzero(np.diff(rows[feature], prepend=-1))
+                    sums[rows[feature][first], 1] += np.add.reduceat(expected, first)
+        if not weighted:
+            sums[:, 1] = met @ prior
         for k, block in enumerate(sums.reshape(-1, min(BLOCK, shape[0]) * 2 * WIDTH)):
             yield packed({k: block})
 
@@ -174,12 +186,12 @@ def fit_weights(tokens: DataFrame, prior: np.ndarray, bits: int, sweeps: int, ra
 def _score_tasks(model, bits: int):
     """Score what is in memory: classes, parts and frequent words; list the other words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, prior, weights, new, known, inside = model.value
+        keys, counts, prior, factors, new, known, inside = model.value
         row = TaskContext.get().partitionId() << 40
         for part, flat in _batches(batches):
             within, unseen = np.empty(len(flat), np.float32), np.empty(len(flat), np.float32)
             for run, softmaxes in _steps(flat, bits):
-                classes, parts = (_softmax(prior, weights, at, rows) for at, _, rows in softmaxes)
+                classes, parts = (_softmax(prior, factors, at, rows) for at, _, rows in softmaxes)
                 each, (kind, place) = np.arange(len(classes)), (outcome for _, outcome, _ in softmaxes)
                 within[run] = np.log10(classes[each, kind]) + np.log10(parts[each, place])
                 unseen[run] = np.log10(classes @ new)
@@ -250,13 +262,13 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = 100_000, swee
     new = np.where(total > 0, (once + 0.5) / (total + 1), 1.0)
     known = np.log10(np.maximum(1 - new, 1e-300))
     shares = np.vstack([total, parts]) + 0.1
-    prior = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+    prior = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
     inside = np.log10(np.maximum(leaves, 1))
     all_tokens = int(total.sum())
     bits = min(max_bits, max(8, (all_tokens // 16).bit_length()))
     weights = fit_weights(training, prior, bits, sweeps, rate) if all_tokens else np.zeros((len(PRIORS), 1 << bits, WIDTH), np.float32)
 
-    model = docs.sparkSession.sparkContext.broadcast((*frequent_words(words, frequent), prior, weights, new, known, inside))
+    model = docs.sparkSession.sparkContext.broadcast((*frequent_words(words, frequent), prior, _factors(weights), new, known, inside))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = saved(tokens.mapInArrow(_score_tasks(model, bits), (
         f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, "
