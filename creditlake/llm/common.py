@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import saved
 
 # ASCII white space (space, tab to carriage return) as a regular expression class.
 SPACE = r"\x20\x09-\x0D"
@@ -16,18 +16,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared folder and read it back.
-
-    Later steps start from the files, so a lost executor costs only the tasks
-    it was running, and expensive columns are computed once.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(column):
     """Lower-case A-Z and nothing else."""
     return F.translate(column, UPPER, UPPER.lower())

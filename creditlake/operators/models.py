@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import normalized_status
 from ..functions.rules import DEFAULT_CARD, Scorecard
+from ..session import saved
 from .loans import single_row_per_loan
 
 NUMERIC_FEATURES = ("loan_amount", "funded_amount", "term", "interest", "installment",
@@ -149,7 +150,7 @@ def score_weight_fit(components: DataFrame, loans: DataFrame,
     current = {"payment_history_pts": float(card.payment_weight),
                "defaulters_history_pts": float(card.default_weight),
                "financial_health_pts": float(card.financial_weight)}
-    status = (loans.distinct().where(F.col("loan_id").isNotNull())
+    status = (loans.where(F.col("loan_id").isNotNull())
               .groupBy("loan_id").agg(F.min("loan_status").alias("lo"),
                                       F.max("loan_status").alias("hi"))
               .where(F.col("lo") == F.col("hi"))
@@ -159,9 +160,10 @@ def score_weight_fit(components: DataFrame, loans: DataFrame,
                            & F.col("financial_health_pts").isNotNull())
     # Undo the current weights so each input is the component's point sum.
     sums = [(F.col(c).cast("double") / w).alias(c) for c, w in current.items()]
-    data = (raw.join(status, "loan_id").where(F.col("defaulted").isNotNull())
-            .select("loan_id", *sums, (1 - F.col("defaulted")).cast("double").alias("repaid"),
-                    is_held_out().alias("held_out")))
+    # Fitting and both evaluations read these rows many times, so they are joined once.
+    data = saved(raw.join(status, "loan_id").where(F.col("defaulted").isNotNull())
+                 .select("loan_id", *sums, (1 - F.col("defaulted")).cast("double").alias("repaid"),
+                         is_held_out().alias("held_out")), "score-components")
     assembled = VectorAssembler(inputCols=list(current), outputCol="features").transform(data)
     lr = LogisticRegression(featuresCol="features", labelCol="repaid", maxIter=100,
                             regParam=0.0)
