@@ -109,8 +109,9 @@ def default_risk(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
     cast = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
     cats = [F.coalesce(F.col(c).cast("string"), F.lit("(missing)")).alias(c)
             for c in CATEGORICAL_FEATURES]
-    data = labelled.select("loan_id", F.col("label").cast("double").alias("label"), *cast, *cats,
-                           is_held_out().alias("held_out"))
+    # Training reads the features many times, so they are joined once.
+    data = saved(labelled.select("loan_id", F.col("label").cast("double").alias("label"), *cast, *cats,
+                                 is_held_out().alias("held_out")), "loan-features")
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     if model == "gbt":

@@ -27,6 +27,12 @@ def counted(df, seen):
     return df.mapInArrow(count, df.schema)
 
 
+def test_default_risk_reads_loans_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    models.default_risk(counted(made_up(spark, LOANS), seen), made_up(spark, ACCOUNTS), made_up(spark, DEFAULTERS)).collect()
+    assert seen.value == 400
+
+
 def test_score_weight_fit_reads_components_once(spark):
     seen = spark.sparkContext.accumulator(0)
     points = [F.pmod(F.hash("id", F.lit(c)), F.lit(900)).alias(c) for c in ("payment_history_pts", "defaulters_history_pts", "financial_health_pts")]
