@@ -211,14 +211,15 @@ def borrower_segments(loans: DataFrame, accounts: DataFrame, credit: DataFrame,
                  F.max("public_records").cast("double").alias("public_records"),
                  F.max("enquiries_6mnths").cast("double").alias("enquiries")))
     m = per_loan.join(inc, "member_id", "left").join(hist, "member_id", "left")
-    feats = m.select("member_id", "loans", "funded_total", "avg_interest", "annual_income",
+    # Clustering reads the features many times, so they are joined once.
+    feats = saved(m.select("member_id", "loans", "funded_total", "avg_interest", "annual_income",
                      "delinquencies", "public_records", "enquiries",
                      F.log1p(F.greatest(F.col("annual_income"), F.lit(0.0))).alias("f_income"),
                      F.log1p(F.greatest(F.col("funded_total"), F.lit(0.0))).alias("f_funded"),
                      F.col("avg_interest").alias("f_rate"),
                      F.log1p(F.col("delinquencies")).alias("f_delinq"),
                      F.log1p(F.col("public_records")).alias("f_records"),
-                     F.log1p(F.col("enquiries")).alias("f_enq"))
+                     F.log1p(F.col("enquiries")).alias("f_enq")), "member-features")
     cols = ["f_income", "f_funded", "f_rate", "f_delinq", "f_records", "f_enq"]
     stages = [Imputer(inputCols=cols, outputCols=[c + "_i" for c in cols], strategy="median"),
               VectorAssembler(inputCols=[c + "_i" for c in cols], outputCol="raw"),

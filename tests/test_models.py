@@ -39,3 +39,9 @@ def test_score_weight_fit_reads_components_once(spark):
     components = spark.range(400).select(F.col("id").cast("string").alias("loan_id"), *points)
     models.score_weight_fit(counted(components, seen), made_up(spark, LOANS)).collect()
     assert seen.value == 400
+
+
+def test_borrower_segments_read_loans_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    models.borrower_segments(counted(made_up(spark, LOANS), seen), made_up(spark, ACCOUNTS), made_up(spark, DEFAULTERS)).collect()
+    assert seen.value == 400
