@@ -31,3 +31,8 @@ def test_rewriting_few_loads_leaves_rows_in_their_tasks(spark, work_dir):
                                                for f in INVESTORS.clean_schema))
     write_load(spark, rows, work_dir, INVESTORS, "2027-01-01 00:00:00")
     assert len(parquet_files(rewrite_store(spark, work_dir, INVESTORS, lambda df: df))) > 1
+
+
+def test_cash_forecast_keeps_no_loan_ids_per_month(spark, data_dir, capsys):
+    jobs.investor_cash_forecast(spark, f"{data_dir}/sf0.001").explain()
+    assert "distinct" not in capsys.readouterr().out
