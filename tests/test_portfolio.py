@@ -102,6 +102,20 @@ def test_member_skew_adds_up_to_the_scorecard(spark, data_dir):
         (r.member_id, r.expanded_rows) for r in skew if r.member_id is not None}
 
 
+def test_member_skew_counts_scores_without_names(spark, data_dir):
+    root = f"{data_dir}/odd"
+    skew = jobs.scorecard_member_skew(spark, root)
+    want = {}
+    for r in jobs._scorecard(spark, root, rules.DEFAULT_CARD).scores_keyed.collect():
+        rows = want.setdefault(r.d_member, {})
+        rows[r[1:-1]] = rows.get(r[1:-1], 0) + r.n
+    assert {tuple(r) for r in skew.collect()} == {(m, sum(rows.values()), len(rows), max(rows.values())) for m, rows in want.items()}
+    # Names beside every score of a member would fill a task's memory.
+    plan = skew._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_score = [line.split("], [")[0] for line in plan if "Aggregate [" in line and "loan_score" in line.split("], [")[0]]
+    assert by_score and not any("first_name" in keys for keys in by_score)
+
+
 def test_grade_points_follow_the_scale():
     card = Scorecard(points=PointScale(0, 200, 500, 1000, 1300, 1600))
     assert card.grade_points()["E5"] == 120 and Scorecard().grade_points()["E5"] == 60
