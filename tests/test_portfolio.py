@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditlake import __main__ as command_line
 from creditlake.functions import rules
 from creditlake.functions.rules import PointScale, Scorecard
+from creditlake.operators import scorecard
 from creditlake.plans import jobs, pipeline
 
 AT = "2027-01-05 02:00:00"
@@ -116,6 +117,20 @@ def test_member_skew_counts_scores_without_names(spark, data_dir):
     assert by_score and not any("first_name" in keys for keys in by_score)
 
 
+def test_member_skew_deals_members_over_all_tasks(spark):
+    ids = [None, *(f"M{i}" for i in range(200))]
+    rows = lambda *columns: spark.createDataFrame([(i,) for i in ids], "member_id string").selectExpr("member_id", *columns)
+    sc = scorecard.MemberScorecard(
+        rows("'Ann' AS first_name", "'Lee' AS last_name", "'Ohio' AS state", "'United States' AS country"),
+        rows("10D AS last_payment_amount", "10D AS installment", "50D AS total_payment_recorded", "100D AS funded_amount_investor"),
+        rows("0 AS defaulters_2yrs", "0 AS public_records", "0 AS public_record_bankruptcies", "0 AS enquiries_6mnths", "'N' AS hardship_flag"),
+        rows("'Current' AS loan_status", "100D AS funded_amount"),
+        rows("'OWN' AS home_ownership", "'A' AS grade", "'A1' AS sub_grade", "900D AS total_high_credit_limit"))
+    got = scorecard.member_skew(sc).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((tuple(r[:4]) for r in got), key=str) == sorted(((i, 1, 1, 1) for i in ids), key=str)
+    assert len({r.task for r in got}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_grade_points_follow_the_scale():
     card = Scorecard(points=PointScale(0, 200, 500, 1000, 1300, 1600))
     assert card.grade_points()["E5"] == 120 and Scorecard().grade_points()["E5"] == 60
